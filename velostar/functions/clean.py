@@ -77,3 +77,15 @@ def as_date(c: str | Column) -> Column:
 def as_timestamp(c: str | Column) -> Column:
     """Read 'YYYY-MM-DD HH:MM:SS' text as a timestamp without time zone."""
     return _col(c).cast("timestamp_ntz")
+
+
+def literal(value) -> Column:
+    """A literal that keeps wall-clock values exact: datetimes become
+    timestamp_ntz and dates become date, whatever the driver's time zone."""
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, _dt.date):
+        return F.lit(value.isoformat()).cast("date")
+    return F.lit(value)

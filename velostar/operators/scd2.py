@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostar.functions.clean import literal
 from velostar.operators.relational import null_safe_changed
 
 VALID_FROM = "valid_from"
@@ -37,7 +38,7 @@ def open_versions(history: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 def first_versions(current: DataFrame, as_of) -> DataFrame:
     """The history of a first run: every key of the export opens a version."""
-    return current.select("*", F.lit(as_of).cast("timestamp_ntz").alias(VALID_FROM),
+    return current.select("*", literal(as_of).alias(VALID_FROM),
                           F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
 
 
@@ -45,7 +46,7 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str,
                    tracked: list[str], as_of) -> DataFrame:
     """The history after merging ``current`` (one row per ``key``) at time ``as_of``."""
     columns = current.columns
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = literal(as_of)
     closed = history.where(F.col(VALID_TO).isNotNull())
     o = open_versions(history).alias("o")
     c = current.alias("c")

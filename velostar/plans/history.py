@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.functions.clean import upper_text
+from velostar.functions.clean import literal, upper_text
 from velostar.operators.scd2 import VALID_FROM, VALID_TO, open_versions
 from velostar.plans.reports import MONEY
 from velostar.plans.staging import STG_USERS_COLUMNS, clean_memberships, clean_users
@@ -29,7 +29,7 @@ TRACKED_COLUMNS = [
 
 def member_state(users: DataFrame, memberships: DataFrame, export) -> DataFrame:
     """Members as one export states them: cleaned riders joined to their membership."""
-    stamp = F.lit(export).cast("timestamp_ntz")
+    stamp = literal(export)
     u = clean_users(users.where(F.col("extracted_at") == stamp)).distinct()
     m = (clean_memberships(memberships.where(F.col("extracted_at") == stamp)).distinct()
          .select(F.col("membership_id").alias("m_membership_id"),
@@ -43,7 +43,7 @@ def current_members(history: DataFrame) -> DataFrame:
 
 
 def members_as_of(history: DataFrame, as_of) -> DataFrame:
-    return open_versions(history, F.lit(as_of).cast("timestamp_ntz")).select(*DIM_USER_COLUMNS)
+    return open_versions(history, literal(as_of)).select(*DIM_USER_COLUMNS)
 
 
 def snapshot_change_counts(history: DataFrame, users: DataFrame,

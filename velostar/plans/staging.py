@@ -206,19 +206,21 @@ def stg_rides_with_arrival(rides: DataFrame, scale: int = 2) -> DataFrame:
     return project(rides, {**ride_columns(scale), "loaded_at": F.col("loaded_at")})
 
 
-def clean_payments(payments: DataFrame) -> DataFrame:
-    """The payment's own columns, cleaned, plus the join key."""
+def clean_payments(payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The payment's own columns, cleaned, plus any raw columns in ``keep``."""
     return payments.select(
         upper_text("payment_id").alias("payment_id"),
         upper_text("ride_id").alias("ride_id"),
         upper_text("payment_method").alias("payment_method"),
         upper_text("payment_status").alias("payment_status"),
         as_date("fecha_pago").alias("payment_date"),
+        *keep,
     )
 
 
-def ride_prices(rides: DataFrame, scale: int = 2) -> DataFrame:
-    """Per raw ride row: its upper-cased id, rider and the five rounded price parts."""
+def ride_prices(rides: DataFrame, scale: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per raw ride row: its upper-cased id, rider, the five rounded price parts
+    and any raw columns in ``keep``."""
     return rides.select(
         upper_text("ride_id").alias("ride_key"),
         upper_text("user_id").alias("user_id"),
@@ -227,6 +229,7 @@ def ride_prices(rides: DataFrame, scale: int = 2) -> DataFrame:
         amount("descuento_plan_usd", scale).alias("plan_discount_usd"),
         amount("descuento_total_usd", scale).alias("total_discount_usd"),
         amount("precio_neto_usd", scale).alias("net_price_usd"),
+        *keep,
     )
 
 

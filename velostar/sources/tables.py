@@ -110,6 +110,16 @@ class CommittedTable:
         kind = "append" if self.exists() else "base"
         return self._write(df, kind, partition_by)
 
+    def write_uncommitted(self, df: DataFrame) -> str:
+        """Write a batch's files without committing it, as a writer stopped
+        between writing and committing leaves them.  Readers ignore it; used
+        by recovery drills."""
+        folder = self._next_folder("append")
+        (df.write.mode("errorifexists")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .parquet(folder))
+        return folder
+
     def _write(self, df: DataFrame, kind: str, partition_by: list[str] | None) -> str:
         folder = self._next_folder(kind)
         writer = df.write.mode("errorifexists")
