@@ -86,6 +86,11 @@ def raw_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
+def raw_glob(raw_dir: str, name: str) -> str:
+    """A glob matching one raw table's file or folder, for sources that need a pattern."""
+    return f"{raw_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``<raw_dir>/<name>.parquet``."""
     return spark.read.parquet(raw_path(raw_dir, name)).select(*RAW_COLUMNS[name])

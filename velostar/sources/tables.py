@@ -110,6 +110,24 @@ class CommittedTable:
         kind = "append" if self.exists() else "base"
         return self._write(df, kind, partition_by)
 
+    def has_token(self, token: str) -> bool:
+        """True when a committed batch was written under ``token``."""
+        return any(b.name.endswith(f"-{token}") and self._committed(b) for b in self._batches())
+
+    def append_once(self, df: DataFrame, token: str) -> bool:
+        """Append ``df`` unless a batch under ``token`` is already committed.
+
+        Streaming sinks pass the micro-batch id, so a batch replayed after a
+        restart is written at most once.
+        """
+        if self.has_token(token):
+            return False
+        kind = "append" if self.exists() else "base"
+        batches = self._batches()
+        seq = (batches[-1].seq + 1) if batches else 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/{seq:06d}-{kind}-{token}")
+        return True
+
     def write_uncommitted(self, df: DataFrame) -> str:
         """Write a batch's files without committing it, as a writer stopped
         between writing and committing leaves them.  Readers ignore it; used
