@@ -130,3 +130,31 @@ def _count_sql(model: str, sql: str) -> str:
 FULL_REFRESH_SQL = "\nUNION ALL\n".join(
     [_count_sql(m, getattr(sql_models, m.upper() + "_SQL")) for m in SILVER_MODELS + GOLD_MODELS]
     + [_count_sql(HISTORY_MODEL, DIM_USER_SQL)])
+
+
+def month_partitioned(fact: DataFrame, date_column: str = "start_date") -> DataFrame:
+    """The fact with a ``month`` column (first day of ``date_column``'s month),
+    range-partitioned on it so each write task covers a few whole months and
+    a busy month is split across tasks instead of landing in one."""
+    with_month = fact.withColumn("month", F.trunc(F.col(date_column), "month"))
+    return with_month.repartitionByRange(F.col("month"), F.col("started_at"))
+
+
+def write_fact_by_month(spark: SparkSession, fact: DataFrame, path: str) -> CommittedTable:
+    """Write the ride fact as one folder per start month (NULL dates in one NULL folder)."""
+    table = CommittedTable(spark, path)
+    table.replace(month_partitioned(fact), partition_by=["month"])
+    return table
+
+
+def fct_rides_monthly_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows per month folder of the ride fact written partitioned by start month."""
+    fact = staging.stg_rides(RawTables(spark, raw_dir).rides)
+    table = write_fact_by_month(spark, fact, work_dir(spark, "fct_rides_by_month"))
+    return table.read().groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+FCT_RIDES_MONTHLY_PARTITIONS_SQL = f"""
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS rows
+FROM ({sql_models.STG_RIDES_SQL}) GROUP BY 1
+"""
