@@ -105,11 +105,12 @@ def run_once(raw: RawTables, loads: Loads, cutoff: dt.datetime) -> None:
     load_payments(visible(raw.payments, cutoff), rides, loads.payments)
 
 
-def replay(spark: SparkSession, raw_dir: str, root: str) -> Loads:
-    """Run the ride and payment loads at every cut-off, in order."""
+def replay(spark: SparkSession, raw_dir: str, root: str,
+           cutoffs: list[dt.datetime] | None = None) -> Loads:
+    """Run the ride and payment loads at every cut-off (yearly by default), in order."""
     raw = RawTables(spark, raw_dir)
     loads = Loads.under(spark, root)
-    for cutoff in run_cutoffs(raw):
+    for cutoff in (run_cutoffs(raw) if cutoffs is None else cutoffs):
         run_once(raw, loads, cutoff)
     return loads
 
