@@ -25,6 +25,7 @@ from velostar.operators.incremental import (
 )
 from velostar.plans import loads as plans
 from velostar.jobs.models import STG_RIDES_SQL
+from velostar.jobs.refresh import run_together
 from velostar.plans.staging import STG_RIDES_COLUMNS, stg_rides_with_arrival
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
@@ -99,36 +100,44 @@ class Loads:
                    FactLoad(table("stg_payments"), table("fct_payments"), "payment_date"))
 
 
-def run_once(raw: RawTables, loads: Loads, cutoff: dt.datetime) -> None:
-    rides = visible(raw.rides, cutoff)
-    load_rides(rides, loads.rides)
-    load_payments(visible(raw.payments, cutoff), rides, loads.payments)
+def run_once(raw: RawTables, loads: Loads, cutoff: dt.datetime,
+             rides: bool = True, payments: bool = True) -> None:
+    """One scheduled run at ``cutoff``.  The payment load reads raw rides, not the
+    ride tables, so the two loads are independent and run as concurrent jobs."""
+    seen_rides = visible(raw.rides, cutoff)
+    tasks = []
+    if rides:
+        tasks.append(lambda: load_rides(seen_rides, loads.rides))
+    if payments:
+        tasks.append(lambda: load_payments(visible(raw.payments, cutoff), seen_rides, loads.payments))
+    run_together(tasks, workers=2)
 
 
 def replay(spark: SparkSession, raw_dir: str, root: str,
-           cutoffs: list[dt.datetime] | None = None) -> Loads:
-    """Run the ride and payment loads at every cut-off (yearly by default), in order."""
+           cutoffs: list[dt.datetime] | None = None,
+           rides: bool = True, payments: bool = True) -> Loads:
+    """Run the ride and/or payment loads at every cut-off (yearly by default), in order."""
     raw = RawTables(spark, raw_dir)
     loads = Loads.under(spark, root)
     for cutoff in (run_cutoffs(raw) if cutoffs is None else cutoffs):
-        run_once(raw, loads, cutoff)
+        run_once(raw, loads, cutoff, rides, payments)
     return loads
 
 
 def incremental_rides_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ride fact after replaying every delivery through the high-water-mark load."""
-    return replay(spark, raw_dir, work_dir(spark, "incremental")).rides.fact.read()
+    return replay(spark, raw_dir, work_dir(spark, "incremental"), payments=False).rides.fact.read()
 
 
 def incremental_payments_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The payment fact after replaying every delivery through the high-water-date load."""
-    return replay(spark, raw_dir, work_dir(spark, "incremental")).payments.fact.read()
+    return replay(spark, raw_dir, work_dir(spark, "incremental"), rides=False).payments.fact.read()
 
 
 def late_rides_lost(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rides the high-water-mark load never stores, with their first arrival."""
     raw = RawTables(spark, raw_dir)
-    fact = replay(spark, raw_dir, work_dir(spark, "incremental")).rides.fact.read()
+    fact = replay(spark, raw_dir, work_dir(spark, "incremental"), payments=False).rides.fact.read()
     stored = fact.select(F.col("ride_id").alias("stored_id")).distinct()
     rides = stg_rides_with_arrival(raw.rides)
     per_key = rides.groupBy("ride_id").agg(

@@ -9,6 +9,8 @@ export by export (a rerun of an export adds nothing).  Tables land under
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +80,28 @@ def gold_plan(model: str, wh: Warehouse) -> DataFrame:
     return getattr(marts, model)(wh.read(UPSTREAM[model][0]))
 
 
+def run_together(tasks: list[Callable[[], None]], workers: int = 8) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Small tables leave most of the cluster idle when written one after
+    another; submitting them together lets the scheduler overlap them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def build_silver(raw: RawTables, wh: Warehouse, models: list[str] = SILVER_MODELS) -> None:
-    for model in models:
-        wh.table(model).replace(silver_plan(raw, model, wh))
+    """Write the staging tables; the station table waits for the zone lookup it reads."""
+    def write(model: str) -> Callable[[], None]:
+        return lambda: wh.table(model).replace(silver_plan(raw, model, wh))
+    first = [m for m in models if not any(up in models for up in UPSTREAM.get(m, []))]
+    run_together([write(m) for m in first])
+    run_together([write(m) for m in models if m not in first])
 
 
 def build_gold(wh: Warehouse, models: list[str] = GOLD_MODELS) -> None:
-    for model in models:
-        wh.table(model).replace(gold_plan(model, wh))
+    run_together([lambda m=m: wh.table(m).replace(gold_plan(m, wh)) for m in models])
 
 
 def build_history(raw: RawTables, wh: Warehouse) -> None:
@@ -100,8 +116,7 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV") -> W
     raw = RawTables(spark, raw_dir)
     wh = Warehouse(spark, root, env)
     build_silver(raw, wh)
-    build_gold(wh)
-    build_history(raw, wh)
+    run_together([lambda: build_gold(wh), lambda: build_history(raw, wh)], workers=2)
     return wh
 
 

@@ -10,7 +10,8 @@ from velostar.plans import reports
 
 def revenue_by_zone_bike(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.revenue_by_zone_bike(s.rides, s.completed_payments, s.dim_station)
+    return reports.revenue_by_zone_bike(s.rides, s.completed_payments, s.dim_station,
+                                        s.fits("stations"))
 
 
 def net_revenue_by_month_method(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def discount_breakdown_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def weekend_weekday_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.weekend_weekday_usage(s.rides, s.dim_date)
+    return reports.weekend_weekday_usage(s.rides, s.dim_date, s.fits("dates"))
 
 
 def daily_ride_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -59,12 +60,12 @@ def station_flow_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_start_stations(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.top_start_stations(s.rides, s.dim_station)
+    return reports.top_start_stations(s.rides, s.dim_station, small=s.fits("stations"))
 
 
 def rides_by_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.rides_by_weather(s.rides, s.dim_weather)
+    return reports.rides_by_weather(s.rides, s.dim_weather, s.fits("weather"))
 
 
 def round_trip_share_by_station(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def station_net_flow_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rolling_7day_rides_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.rolling_7day_rides_by_zone(s.rides, s.dim_station)
+    return reports.rolling_7day_rides_by_zone(s.rides, s.dim_station, s.fits("stations"))
 
 
 def busiest_hour_per_station(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def rider_ride_sequence(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rides_outside_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star(spark, raw_dir)
-    return reports.rides_outside_calendar(s.stg_rides, s.stg_dates)
+    return reports.rides_outside_calendar(s.stg_rides, s.stg_dates, s.fits("dates"))
 
 
 def price_breakdown_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.functions.clean import literal
-from velostar.operators.relational import broadcast_if_small
 
 
 def high_water_mark(target: DataFrame, cursor: str):
@@ -55,7 +54,8 @@ def per_delivery(rows: DataFrame, arrival: str, cursor: str, start_mark=None,
     With ``lookback`` a row passes when its cursor is above the mark minus
     the lookback.  Rows keep their columns; ``mark`` is added.
     """
-    marks = broadcast_if_small(delivery_marks(rows, arrival, cursor, start_mark))
+    # One row per delivery: adaptive execution broadcasts it once its size is known.
+    marks = delivery_marks(rows, arrival, cursor, start_mark)
     joined = rows.join(marks, F.col(arrival) == F.col("mark_arrival"), "inner").drop("mark_arrival")
     floor: Column = F.col("mark")
     if lookback is not None:

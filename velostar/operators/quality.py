@@ -13,7 +13,7 @@ A check passes at zero failures; otherwise its status is ``warn`` or
 all unique and all accepted-values checks of a table share one pass that
 turns each checked column into a (column, value) row, so map-side partial
 aggregation collapses hot values before any shuffle.  Each relationship is
-one anti-join, broadcasting the parent keys only after a size check.
+one anti-join against the distinct parent keys.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from velostar.operators.relational import broadcast_if_small
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -71,53 +70,68 @@ def relationship(table: str, column: str, parent: str, parent_column: str,
                   parent_column=parent_column)]
 
 
-def _failures(table: str, kind: str, counts: DataFrame) -> DataFrame:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Each pass below is written as SQL expression text for ``selectExpr``: the
+# same built-in expressions as the column API, built in one call per pass
+# instead of one call per function, which keeps planning cheap when a table
+# carries dozens of checks.
+
+def _report(table: str, kind: str, counts: DataFrame) -> DataFrame:
     """Normalize a (column_name, failures) frame to the report's key columns."""
-    return counts.select(F.lit(table).alias("table_name"), "column_name",
-                         F.lit(kind).alias("check_name"), F.col("failures").cast("long"))
+    return counts.selectExpr(f"{_lit(table)} AS table_name", "column_name",
+                             f"{_lit(kind)} AS check_name", "CAST(failures AS BIGINT) AS failures")
 
 
 def _null_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
-    stacked = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in columns])))
-    return _failures(table, NOT_NULL, stacked)
+    counts = df.selectExpr(*[f"count_if({_q(c)} IS NULL) AS {_q(c)}" for c in columns])
+    pairs = ", ".join(f"{_lit(c)}, {_q(c)}" for c in columns)
+    return _report(table, NOT_NULL, counts.selectExpr(
+        f"stack({len(columns)}, {pairs}) AS (column_name, failures)"))
 
 
-def _as_pairs(df: DataFrame, values: dict[str, object]) -> DataFrame:
+def _pairs(df: DataFrame, values: dict[str, str]) -> DataFrame:
     """One (column_name, value) row per checked column and input row, as text."""
-    return df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in values.items()])))
+    structs = ", ".join(f"named_struct('column_name', {_lit(c)}, 'value', {v})"
+                        for c, v in values.items())
+    return df.selectExpr(f"inline(array({structs}))").where("value IS NOT NULL")
 
 
 def _duplicate_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = _as_pairs(df, {c: F.col(c).cast("string") for c in columns}).where(
-        F.col("value").isNotNull())
+    pairs = _pairs(df, {c: f"CAST({_q(c)} AS STRING)" for c in columns})
     dups = (pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
+            .where("n > 1")
             .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")))
-    return _failures(table, UNIQUE, dups)
+    return _report(table, UNIQUE, dups)
 
 
 def _outside_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    outside = {}
+    values = {}
     for chk in checks:
-        text = F.col(chk.column).cast("string")
-        outside[chk.column] = F.when(~text.isin(*chk.values), text)
-    pairs = _as_pairs(df, outside).where(F.col("value").isNotNull())
-    counts = pairs.groupBy("column_name").agg(F.countDistinct("value").alias("failures"))
-    return _failures(table, ACCEPTED_VALUES, counts)
+        text = f"CAST({_q(chk.column)} AS STRING)"
+        allowed = ", ".join(_lit(v) for v in chk.values)
+        values[chk.column] = f"CASE WHEN {text} NOT IN ({allowed}) THEN {text} END"
+    counts = _pairs(df, values).groupBy("column_name").agg(
+        F.countDistinct("value").alias("failures"))
+    return _report(table, ACCEPTED_VALUES, counts)
 
 
 def _orphan_count(chk: Check, child: DataFrame, parent: DataFrame) -> DataFrame:
-    keys = broadcast_if_small(
-        parent.select(F.col(chk.parent_column).alias("parent_key")).distinct())
-    orphans = (child.select(F.col(chk.column).alias("child_key"))
-               .where(F.col("child_key").isNotNull())
+    # Parent keys grow with the data (rides, riders), so the join strategy is
+    # left to adaptive execution: it broadcasts the distinct keys when the
+    # shuffled result turns out small and keeps a sort-merge join otherwise.
+    keys = parent.selectExpr(f"{_q(chk.parent_column)} AS parent_key").distinct()
+    orphans = (child.selectExpr(f"{_q(chk.column)} AS child_key")
+               .where("child_key IS NOT NULL")
                .join(keys, F.col("child_key") == F.col("parent_key"), "left_anti"))
-    counts = orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(chk.column).alias("column_name"), "failures")
-    return _failures(chk.table, RELATIONSHIPS, counts)
+    counts = orphans.selectExpr(f"{_lit(chk.column)} AS column_name", "count(1) AS failures")
+    return _report(chk.table, RELATIONSHIPS, counts)
 
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
@@ -141,9 +155,9 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
         for chk in table_checks:
             if chk.kind == RELATIONSHIPS:
                 parts.append(_orphan_count(chk, df, tables[chk.parent]))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
+    found = parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
+    for p in parts[2:]:
+        found = found.union(p)
 
     declared = spark.createDataFrame(
         [(c.table, c.column, c.kind, c.severity) for c in checks],

@@ -22,9 +22,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its size."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       known_small: bool | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be bounded.
+
+    ``known_small`` carries a check already made on the table ``df`` is
+    derived from (a distinct projection of a table is never larger than the
+    table); without it ``df`` itself is counted.
+    """
+    small = fits_broadcast(df, max_rows) if known_small is None else known_small
+    return F.broadcast(df) if small else df
 
 
 def project(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -31,9 +31,10 @@ def dim_promotion(stg_promotions: DataFrame) -> DataFrame:
     return stg_promotions.select("promo_code", "promo_discount_pct")
 
 
-def dim_station(stg_stations: DataFrame, stg_zones: DataFrame) -> DataFrame:
+def dim_station(stg_stations: DataFrame, stg_zones: DataFrame, small: bool | None = None) -> DataFrame:
     """Stations with zone name and quadrant folded back in from the zone lookup."""
-    return stg_stations.join(broadcast_if_small(stg_zones), "zone_id", "inner").select(
+    zones = broadcast_if_small(stg_zones, known_small=small)
+    return stg_stations.join(zones, "zone_id", "inner").select(
         *DIM_STATION_COLUMNS)
 
 

@@ -35,15 +35,17 @@ def revenue_per_ride(completed_payments: DataFrame) -> DataFrame:
     )
 
 
-def station_zone(dim_station: DataFrame) -> DataFrame:
+def station_zone(dim_station: DataFrame, small: bool | None = None) -> DataFrame:
     """One zone name per station (a station under two quadrants has one name)."""
     return broadcast_if_small(
-        dim_station.select(F.col("station_id").alias("zone_station_id"), "zone_name").distinct())
+        dim_station.select(F.col("station_id").alias("zone_station_id"), "zone_name").distinct(),
+        known_small=small)
 
 
-def station_names(dim_station: DataFrame) -> DataFrame:
+def station_names(dim_station: DataFrame, small: bool | None = None) -> DataFrame:
     return broadcast_if_small(
-        dim_station.select(F.col("station_id").alias("name_station_id"), "station_name").distinct())
+        dim_station.select(F.col("station_id").alias("name_station_id"), "station_name").distinct(),
+        known_small=small)
 
 
 def _with_revenue(rides: DataFrame, completed_payments: DataFrame) -> DataFrame:
@@ -52,9 +54,9 @@ def _with_revenue(rides: DataFrame, completed_payments: DataFrame) -> DataFrame:
 
 
 def revenue_by_zone_bike(rides: DataFrame, completed_payments: DataFrame,
-                         dim_station: DataFrame) -> DataFrame:
+                         dim_station: DataFrame, small: bool | None = None) -> DataFrame:
     """Completed net revenue and ride count by start zone and bike type."""
-    zones = station_zone(dim_station)
+    zones = station_zone(dim_station, small)
     per_ride = (_with_revenue(rides.select("ride_id", "start_station_id", "bike_type_id"),
                               completed_payments)
                 .join(zones, F.col("start_station_id") == F.col("zone_station_id"), "left"))
@@ -139,8 +141,8 @@ def discount_breakdown_by_month(completed_payments: DataFrame) -> DataFrame:
     )
 
 
-def weekend_weekday_usage(rides: DataFrame, dim_date: DataFrame) -> DataFrame:
-    cal = broadcast_if_small(dim_date.select("date_id", "is_weekend"))
+def weekend_weekday_usage(rides: DataFrame, dim_date: DataFrame, small: bool | None = None) -> DataFrame:
+    cal = broadcast_if_small(dim_date.select("date_id", "is_weekend"), known_small=small)
     joined = rides.select("start_date", "ride_length_mins").join(
         cal, F.col("start_date") == F.col("date_id"), "left")
     return joined.groupBy("is_weekend").agg(
@@ -170,7 +172,8 @@ def station_flow_matrix(rides: DataFrame) -> DataFrame:
                  F.avg("ride_length_mins").alias("avg_ride_mins")))
 
 
-def top_start_stations(rides: DataFrame, dim_station: DataFrame, k: int = 20) -> DataFrame:
+def top_start_stations(rides: DataFrame, dim_station: DataFrame, k: int = 20,
+                       small: bool | None = None) -> DataFrame:
     """The ``k`` stations where most rides start; ties go to the smaller id.
 
     The ordered limit runs as a per-partition top-k followed by one merge,
@@ -182,13 +185,14 @@ def top_start_stations(rides: DataFrame, dim_station: DataFrame, k: int = 20) ->
     top = counts.orderBy(F.desc("rides"), F.asc("station_id")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("rides"), F.asc("station_id"))).cast("long"))
-    names = station_names(dim_station)
+    names = station_names(dim_station, small)
     return ranked.join(names, F.col("station_id") == F.col("name_station_id"), "left").select(
         "rank", "station_id", "station_name", "rides")
 
 
-def rides_by_weather(rides: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    w = broadcast_if_small(dim_weather.select(F.col("weather_id").alias("w_id"), "temp_category"))
+def rides_by_weather(rides: DataFrame, dim_weather: DataFrame, small: bool | None = None) -> DataFrame:
+    w = broadcast_if_small(dim_weather.select(F.col("weather_id").alias("w_id"), "temp_category"),
+                           known_small=small)
     joined = rides.select("weather_id", "ride_length_mins").join(
         w, F.col("weather_id") == F.col("w_id"), "left")
     return joined.groupBy("temp_category").agg(
@@ -243,13 +247,14 @@ def station_net_flow_daily(rides: DataFrame) -> DataFrame:
     ).withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
-def rolling_7day_rides_by_zone(rides: DataFrame, dim_station: DataFrame) -> DataFrame:
+def rolling_7day_rides_by_zone(rides: DataFrame, dim_station: DataFrame,
+                               small: bool | None = None) -> DataFrame:
     """Daily rides per start zone with the total of the seven days ending that day.
 
     The trailing window runs over (zone, day) counts, a table bounded by
     zones times days, not over rides.
     """
-    zones = station_zone(dim_station)
+    zones = station_zone(dim_station, small)
     daily = (rides.where(F.col("start_date").isNotNull())
              .join(zones, F.col("start_station_id") == F.col("zone_station_id"), "left")
              .groupBy("zone_name", "start_date").agg(F.count(F.lit(1)).alias("rides")))
@@ -286,8 +291,9 @@ def rider_ride_sequence(rides: DataFrame) -> DataFrame:
                       F.floor(gap_secs / 60).cast("long").alias("mins_since_previous"))
 
 
-def rides_outside_calendar(stg_rides: DataFrame, stg_dates: DataFrame) -> DataFrame:
-    cal = broadcast_if_small(stg_dates.select("date_id"))
+def rides_outside_calendar(stg_rides: DataFrame, stg_dates: DataFrame,
+                           small: bool | None = None) -> DataFrame:
+    cal = broadcast_if_small(stg_dates.select("date_id"), known_small=small)
     return (stg_rides.where(F.col("start_date").isNotNull())
             .join(cal, F.col("start_date") == F.col("date_id"), "left_anti")
             .groupBy("start_date").agg(F.count(F.lit(1)).alias("rides")))

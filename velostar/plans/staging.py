@@ -108,7 +108,7 @@ def stg_zones(stations: DataFrame) -> DataFrame:
     ]).select("zone_id", "zone_name", "quadrant")
 
 
-def stg_stations(stations: DataFrame, zones: DataFrame) -> DataFrame:
+def stg_stations(stations: DataFrame, zones: DataFrame, small: bool | None = None) -> DataFrame:
     """Stations with their zone text swapped for ``zone_id`` (matched on zone name only)."""
     typed = stations.select(
         integer("station_id").alias("station_id"),
@@ -117,7 +117,7 @@ def stg_stations(stations: DataFrame, zones: DataFrame) -> DataFrame:
         as_double("lng").alias("longitude"),
         upper_text("zona").alias("zone_name"),
     )
-    lookup = broadcast_if_small(zones.select("zone_id", "zone_name"))
+    lookup = broadcast_if_small(zones.select("zone_id", "zone_name"), known_small=small)
     return typed.join(lookup, "zone_name", "inner").select(
         "station_id", "station_name", "latitude", "longitude", "zone_id")
 

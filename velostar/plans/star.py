@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostar.operators.relational import fits_broadcast
 from velostar.plans import marts, staging
 from velostar.sources.raw import RawTables
 
@@ -22,6 +23,14 @@ class StarSchema:
     def __init__(self, raw: RawTables, scale: int = 2):
         self.raw = raw
         self.scale = scale
+        self._fits: dict[str, bool] = {}
+
+    def fits(self, table: str) -> bool:
+        """Whether raw ``table`` is small enough to broadcast; lookups derived
+        from it are never larger.  Counted once per schema."""
+        if table not in self._fits:
+            self._fits[table] = fits_broadcast(self.raw.table(table))
+        return self._fits[table]
 
     # silver
     @cached_property
@@ -42,7 +51,7 @@ class StarSchema:
 
     @cached_property
     def stg_stations(self) -> DataFrame:
-        return staging.stg_stations(self.raw.stations, self.stg_zones)
+        return staging.stg_stations(self.raw.stations, self.stg_zones, self.fits("stations"))
 
     @cached_property
     def stg_promotions(self) -> DataFrame:
@@ -83,7 +92,7 @@ class StarSchema:
 
     @cached_property
     def dim_station(self) -> DataFrame:
-        return marts.dim_station(self.stg_stations, self.stg_zones)
+        return marts.dim_station(self.stg_stations, self.stg_zones, self.fits("stations"))
 
     @cached_property
     def fct_rides(self) -> DataFrame:

@@ -92,21 +92,28 @@ def raw_glob(raw_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<raw_dir>/<name>.parquet``."""
-    return spark.read.parquet(raw_path(raw_dir, name)).select(*RAW_COLUMNS[name])
+    """Read one raw table from ``<raw_dir>/<name>.parquet`` with its declared schema.
+
+    Giving the schema skips schema inference (a footer read per file) and
+    fails fast when a file's column types drift.
+    """
+    return spark.read.schema(raw_schema(name)).parquet(raw_path(raw_dir, name))
 
 
 class RawTables:
-    """Lazy accessors for the eight raw tables under one folder."""
+    """The eight raw tables under one folder, each read once per instance."""
 
     def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_COLUMNS:
-            return read_raw(self.spark, self.raw_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.raw_dir, name)
+        return self._frames[name]
