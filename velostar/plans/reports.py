@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.operators.relational import broadcast_if_small
+from velostar.operators.sequence import sequence_within
 
 MONEY = "decimal(28,2)"
 
@@ -279,12 +280,14 @@ def busiest_hour_per_station(rides: DataFrame) -> DataFrame:
 
 
 def rider_ride_sequence(rides: DataFrame) -> DataFrame:
-    """Each rider's rides numbered in time order with the minutes since the previous one."""
-    w = Window.partitionBy("user_id").orderBy("started_at", "ride_id")
-    seq = (rides.where(F.col("user_id").isNotNull())
-           .select("user_id", "ride_id", "started_at")
-           .withColumn("ride_number", F.row_number().over(w).cast("long"))
-           .withColumn("prev", F.lag("started_at").over(w)))
+    """Each rider's rides numbered in time order with the minutes since the previous one.
+
+    The numbering splits a very active rider across tasks instead of giving
+    one task all of that rider's rides (see ``operators.sequence``).
+    """
+    seq = sequence_within(
+        rides.where(F.col("user_id").isNotNull()).select("user_id", "ride_id", "started_at"),
+        "user_id", ["started_at", "ride_id"], "started_at", number="ride_number", previous="prev")
     gap_secs = F.unix_seconds(F.col("started_at").cast("timestamp")) - F.unix_seconds(
         F.col("prev").cast("timestamp"))
     return seq.select("user_id", "ride_id", "started_at", "ride_number",
