@@ -113,3 +113,21 @@ def test_card_number_leak_finds_a_planted_number(spark):
     df = spark.createDataFrame([("U1", "4111 1111-1111 1111"), ("U2", "1234")], "user_id string, note string")
     rows = card_number_leaks({"t": df}).collect()
     assert [(r.table_name, r.column_name, r.leaking_rows) for r in rows] == [("t", "note", 1)]
+
+
+def test_left_join_keeps_casual_riders(spark, raw_dir):
+    from velostar.plans.history import member_state
+    from velostar.sources.raw import RawTables
+    raw = RawTables(spark, raw_dir)
+    inner = {r.user_id for r in member_state(raw.users, raw.memberships, ts(E1)).collect()}
+    left = {r.user_id: r.plan_type for r in member_state(raw.users, raw.memberships, ts(E1), "left").collect()}
+    assert "U5" not in inner and left["U5"] is None
+
+
+def test_strict_merge_refuses_repeated_keys(spark, scratch):
+    import pytest as _pytest
+    from velostar.operators.scd2 import SnapshotKeyError, check_keys
+    df = spark.createDataFrame([("U1", "a"), ("U1", "b")], "user_id string, x string")
+    with _pytest.raises(SnapshotKeyError):
+        check_keys(df, "user_id")
+    check_keys(df.limit(1), "user_id")

@@ -21,3 +21,14 @@ def test_absent_table_reads_empty_with_a_schema(spark, scratch):
     from pyspark.sql.types import IntegerType, StructField, StructType
     t = CommittedTable(spark, f"{scratch}/none")
     assert t.read(StructType([StructField("x", IntegerType())])).count() == 0
+
+
+def test_single_layer_refresh_and_views(spark, small_dir, scratch):
+    from velostar.jobs import refresh
+    wh = refresh.refresh(spark, small_dir, scratch, env="test", layers=("silver",))
+    assert wh.table("stg_rides").exists() and not wh.table("fct_rides").exists()
+    assert wh.path("stg_rides").endswith("/TEST_SILVER/stg_rides")
+    refresh.refresh(spark, small_dir, scratch, env="test", layers=("gold",))
+    names = refresh.publish_views(wh)
+    assert "dim_station" in names
+    assert spark.sql("SELECT count(*) AS n FROM dim_station").first().n == wh.read("dim_station").count()

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.jobs.models import STAR_CTES, STG_USERS_SQL, star
-from velostar.operators.scd2 import VALID_FROM, VALID_TO, first_versions, merge_snapshot
+from velostar.operators.scd2 import (
+    VALID_FROM,
+    VALID_TO,
+    check_keys,
+    first_versions,
+    merge_snapshot,
+)
 from velostar.plans import history as plans
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
@@ -24,13 +30,17 @@ def exports_of(users: DataFrame) -> list[dt.datetime]:
 
 
 def apply_export(spark: SparkSession, table: CommittedTable, users: DataFrame,
-                 memberships: DataFrame, export: dt.datetime) -> bool:
+                 memberships: DataFrame, export: dt.datetime, how: str = "inner",
+                 strict: bool = False) -> bool:
     """Merge one export into the history table; returns False when it was already applied.
 
     An export at or before the latest stamp already in the history is a
-    rerun and changes nothing.
+    rerun and changes nothing.  ``strict`` first refuses an export with a
+    NULL or repeated rider id.
     """
-    state = plans.member_state(users, memberships, export)
+    state = plans.member_state(users, memberships, export, how)
+    if strict:
+        check_keys(state, "user_id")
     if table.exists():
         history = table.read()
         latest = history.select(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]

@@ -21,7 +21,7 @@ from velostar.jobs.history import DIM_USER_SQL, apply_export, exports_of
 from velostar.plans import marts, staging
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
-from velostar.sources.tables import CommittedTable
+from velostar.sources.tables import CommittedTable, publish_view
 
 SILVER_MODELS = ["stg_bikes", "stg_dates", "stg_weather", "stg_zones", "stg_stations",
                  "stg_promotions", "stg_memberships", "stg_users", "stg_rides", "stg_payments"]
@@ -111,15 +111,31 @@ def build_history(raw: RawTables, wh: Warehouse) -> None:
         apply_export(wh.spark, table, users, memberships, export)
 
 
-def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV") -> Warehouse:
-    """Rebuild every silver and gold table of ``env`` from the raw tables under ``raw_dir``."""
+def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV",
+            layers: tuple[str, ...] = ("silver", "gold")) -> Warehouse:
+    """Rebuild the silver and/or gold tables of ``env`` from the raw tables under ``raw_dir``.
+
+    Refreshing only gold reads the silver tables the last silver refresh left.
+    """
     raw = RawTables(spark, raw_dir)
     wh = Warehouse(spark, root, env)
-    build_silver(raw, wh)
-    run_together([lambda: build_gold(wh), lambda: build_history(raw, wh)], workers=2)
+    if "silver" in layers:
+        build_silver(raw, wh)
+    if "gold" in layers:
+        run_together([lambda: build_gold(wh), lambda: build_history(raw, wh)], workers=2)
     return wh
 
 
+def publish_views(wh: Warehouse, models: list[str] | None = None) -> list[str]:
+    """Register each committed table of ``wh`` as a temporary view named after its model."""
+    names = []
+    for model in models or SILVER_MODELS + GOLD_MODELS + [HISTORY_MODEL]:
+        if wh.table(model).exists():
+            publish_view(wh.read(model), model)
+            names.append(model)
+    return names
+
+
 def row_counts(wh: Warehouse, models: list[str]) -> DataFrame:
     """(table_name, layer, row_count) for the given tables, in one action."""
     parts = [wh.read(m).agg(F.count(F.lit(1)).alias("row_count")).select(

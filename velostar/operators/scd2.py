@@ -42,6 +42,18 @@ def first_versions(current: DataFrame, as_of) -> DataFrame:
                           F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
 
 
+class SnapshotKeyError(ValueError):
+    """An export holds a NULL key or the same key twice with different values."""
+
+
+def check_keys(current: DataFrame, key: str) -> None:
+    """Refuse an export whose key is NULL or repeated: a merge needs one row per key."""
+    bad = (current.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col(key).isNull() | (F.col("n") > 1)).limit(1).collect())
+    if bad:
+        raise SnapshotKeyError(f"export has a NULL or repeated {key}: {bad[0][key]!r}")
+
+
 def merge_snapshot(history: DataFrame, current: DataFrame, key: str,
                    tracked: list[str], as_of) -> DataFrame:
     """The history after merging ``current`` (one row per ``key``) at time ``as_of``."""

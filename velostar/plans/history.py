@@ -27,14 +27,18 @@ TRACKED_COLUMNS = [
 ]
 
 
-def member_state(users: DataFrame, memberships: DataFrame, export) -> DataFrame:
-    """Members as one export states them: cleaned riders joined to their membership."""
+def member_state(users: DataFrame, memberships: DataFrame, export, how: str = "inner") -> DataFrame:
+    """Members as one export states them: cleaned riders joined to their membership.
+
+    ``how="inner"`` keeps riders with a membership only (the member
+    dimension); ``how="left"`` keeps casual riders too, with NULL plans.
+    """
     stamp = literal(export)
     u = clean_users(users.where(F.col("extracted_at") == stamp)).distinct()
     m = (clean_memberships(memberships.where(F.col("extracted_at") == stamp)).distinct()
          .select(F.col("membership_id").alias("m_membership_id"),
                  "plan_type", "monthly_price_usd", "discount_pct"))
-    return u.join(m, F.col("membership_id") == F.col("m_membership_id"), "inner").select(
+    return u.join(m, F.col("membership_id") == F.col("m_membership_id"), how).select(
         *DIM_USER_COLUMNS)
 
 

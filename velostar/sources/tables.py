@@ -147,6 +147,16 @@ class CommittedTable:
         return folder
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL as the temporary view ``name``.
+
+    A view over a path-based table keeps the file listing it was created
+    with, so publish it again after new batches commit.
+    """
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a committed table replaced in full and read it back."""
     table = CommittedTable(spark, path)
