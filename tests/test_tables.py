@@ -32,3 +32,16 @@ def test_single_layer_refresh_and_views(spark, small_dir, scratch):
     names = refresh.publish_views(wh)
     assert "dim_station" in names
     assert spark.sql("SELECT count(*) AS n FROM dim_station").first().n == wh.read("dim_station").count()
+
+
+def test_greatest_reads_marks_and_scans_batches_without_them(spark, scratch):
+    import datetime as dt
+    t = CommittedTable(spark, f"{scratch}/marks")
+    assert t.greatest("d") is None
+    schema = "d date, n int"
+    t.append(spark.createDataFrame([(dt.date(2022, 1, 5), 1)], schema), track=("d",))
+    t.append(spark.createDataFrame([(dt.date(2022, 3, 1), 2)], schema))
+    t.append(spark.createDataFrame([(dt.date(2022, 2, 1), 3)], schema), track=("d",))
+    t.write_uncommitted(spark.createDataFrame([(dt.date(2030, 1, 1), 4)], schema))
+    assert t.greatest("d") == dt.date(2022, 3, 1)
+    assert t.greatest("n") == 3

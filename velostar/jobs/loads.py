@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.functions.clean import literal
-from velostar.operators.incremental import (
-    MergeConflict,
-    high_water_mark,
-    latest_per_key,
-    newer_than,
-)
+from velostar.operators.incremental import MergeConflict, latest_per_key, newer_than
 from velostar.plans import loads as plans
 from velostar.jobs.models import STG_RIDES_SQL
 from velostar.jobs.refresh import run_together
@@ -55,7 +50,8 @@ def visible(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 
 def _mark(table: CommittedTable, cursor: str):
-    return high_water_mark(table.read(), cursor) if table.exists() else None
+    """The target's high-water mark, from the marks its batches recorded."""
+    return table.greatest(cursor)
 
 
 @dataclass
@@ -69,13 +65,13 @@ class FactLoad:
     def promote(self) -> None:
         """Append to the fact the staging rows above the fact's own mark."""
         mark = _mark(self.fact, self.cursor)
-        self.fact.append(newer_than(self.staging.read(), self.cursor, mark))
+        self.fact.append(newer_than(self.staging.read(), self.cursor, mark), track=(self.cursor,))
 
 
 def load_rides(raw_rides: DataFrame, load: FactLoad, by_delivery: bool = True) -> None:
     """One run of the ride load: staging then fact, each against its own mark."""
     mark = _mark(load.staging, "started_at")
-    load.staging.append(plans.rides_increment(raw_rides, mark, by_delivery))
+    load.staging.append(plans.rides_increment(raw_rides, mark, by_delivery), track=("started_at",))
     load.promote()
 
 
@@ -83,7 +79,8 @@ def load_payments(raw_payments: DataFrame, raw_rides: DataFrame, load: FactLoad,
                   by_delivery: bool = True) -> None:
     """One run of the payment load: staging then fact, each against its own mark."""
     mark = _mark(load.staging, "payment_date")
-    load.staging.append(plans.payments_increment(raw_payments, raw_rides, mark, by_delivery))
+    load.staging.append(plans.payments_increment(raw_payments, raw_rides, mark, by_delivery),
+                        track=("payment_date",))
     load.promote()
 
 
@@ -162,7 +159,8 @@ def resume_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
         run_once(raw, loads, cutoffs[0])
     if len(cutoffs) > 1:
         rides = visible(raw.rides, cutoffs[1])
-        # Stop after the staging append, before the fact catches up.
+        # Stop after the staging append, before the fact catches up; the
+        # batch commits but its marks file is never written.
         mark = _mark(loads.rides.staging, "started_at")
         loads.rides.staging.append(plans.rides_increment(rides, mark))
         # Stop in the middle of the payment write: files land, the batch never commits.
@@ -190,11 +188,10 @@ def rides_late_tolerant_load(spark: SparkSession, raw_dir: str) -> DataFrame:
         stored = None
         mark = None
         if table.exists():
-            current = table.read()
-            mark = high_water_mark(current, "started_at")
-            stored = current.select(F.col("ride_id").alias("stored_id")).distinct()
+            mark = table.greatest("started_at")
+            stored = table.read().select(F.col("ride_id").alias("stored_id")).distinct()
         table.append(plans.late_tolerant_increment(
-            visible(raw.rides, cutoff), stored, mark, LATE_LOOKBACK))
+            visible(raw.rides, cutoff), stored, mark, LATE_LOOKBACK), track=("started_at",))
     return table.read()
 
 

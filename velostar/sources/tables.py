@@ -16,6 +16,8 @@ assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+# Per-batch summary of tracked cursors, written after the batch commits.
+MARKS_FILE = "_marks.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,6 +40,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _encode(value) -> dict | None:
+    if value is None:
+        return None
+    if isinstance(value, dt.datetime):
+        return {"t": "timestamp", "v": value.isoformat()}
+    if isinstance(value, dt.date):
+        return {"t": "date", "v": value.isoformat()}
+    return {"t": "plain", "v": value}
+
+
+def _decode(item: dict | None):
+    if item is None:
+        return None
+    if item["t"] == "timestamp":
+        return dt.datetime.fromisoformat(item["v"])
+    if item["t"] == "date":
+        return dt.date.fromisoformat(item["v"])
+    return item["v"]
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -105,10 +150,50 @@ class CommittedTable:
         """Replace the table in full with ``df``; returns the batch folder."""
         return self._write(df, "base", partition_by)
 
-    def append(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Append ``df``; the first write of an absent table becomes its base."""
+    def append(self, df: DataFrame, partition_by: list[str] | None = None,
+               track: tuple[str, ...] = ()) -> str:
+        """Append ``df``; the first write of an absent table becomes its base.
+
+        For each column in ``track`` the batch's greatest value is recorded
+        next to it, so :meth:`greatest` reads a high-water mark without
+        scanning the table.
+        """
         kind = "append" if self.exists() else "base"
-        return self._write(df, kind, partition_by)
+        folder = self._write(df, kind, partition_by)
+        if track:
+            self._record_marks(folder, track)
+        return folder
+
+    def _record_marks(self, folder: str, track: tuple[str, ...]) -> None:
+        from pyspark.sql import functions as F
+        row = self.spark.read.parquet(folder).agg(*[F.max(c).alias(c) for c in track]).first()
+        _write_text(self.spark, f"{folder}/{MARKS_FILE}",
+                    json.dumps({c: _encode(row[c]) for c in track}))
+
+    def greatest(self, column: str):
+        """The greatest ``column`` over the table; None when empty or absent.
+
+        Batches that recorded the column answer from their marks file; any
+        other batch (for example one written before marks were tracked, or
+        stopped between commit and record) is scanned.
+        """
+        from pyspark.sql import functions as F
+        best = None
+        unscanned = []
+        for folder in self.live_batches():
+            text = _read_text(self.spark, f"{folder}/{MARKS_FILE}")
+            marks = json.loads(text) if text else {}
+            if column in marks:
+                value = _decode(marks[column])
+                if value is not None and (best is None or value > best):
+                    best = value
+            else:
+                unscanned.append(folder)
+        if unscanned:
+            value = self.spark.read.parquet(*unscanned).agg(F.max(column)).first()[0]
+            if value is not None and (best is None or value > best):
+                best = value
+        return best
 
     def has_token(self, token: str) -> bool:
         """True when a committed batch was written under ``token``."""
