@@ -94,7 +94,7 @@ def fct_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _first_load(spark, star(spark, raw_dir).fct_payments, "fct_payments")
 
 
-# Reference SQL over the raw tables for each model of the full build.
+# The same results stated as SQL over the raw tables, for checking on another engine for each model of the full build.
 STG_BIKES_SQL = """
 SELECT upper(rideable_type) AS bike_type_id,
        upper(nombre_tipo_bici) AS bike_type_name,

@@ -4,7 +4,7 @@ Source files are CSV with a header row.  Landing keeps every value as the
 file holds it, as text, and stamps each row with its arrival: ``loaded_at``
 for rides and payments, ``extracted_at`` (the export a row belongs to) for
 riders and memberships.  Stamped tables grow by committed appends, one per
-delivery; the reference tables (stations, calendar, weather, bikes) are
+delivery; the lookup tables (stations, calendar, weather, bikes) are
 replaced in full by each delivery.
 """
 
@@ -40,7 +40,7 @@ def land_delivery(spark: SparkSession, files: str, table: str, target: str,
     """Land one delivery of ``table`` into the raw table at ``target``.
 
     Stamped tables get the delivery's arrival time (now when not given) and
-    are appended to; reference tables are replaced.  Returns the raw table.
+    are appended to; lookup tables are replaced.  Returns the raw table.
     """
     rows = read_delivery(spark, files, table)
     raw = CommittedTable(spark, target)
