@@ -99,9 +99,10 @@ def card_number_leak(spark: SparkSession, raw_dir: str) -> DataFrame:
     return plans.card_number_leaks({"stg_users": s.stg_users, "dim_user": history})
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine.  A version opens at each export where a
-# member is present and its tracked columns differ from its previous present
-# state; it closes when the member's next version opens.
+# The same results stated as SQL over the raw tables, for checking on another
+# engine.  A version opens at each export where a member is present and its
+# tracked columns differ from its previous present state; it closes when the
+# member's next version opens.
 _TRACKED = ["membership_id", "customer_email", "customer_gender", "registration_city",
             "customer_country", "member_type", "card_last4", "card_type", "plan_type",
             "monthly_price_usd", "discount_pct"]

@@ -229,9 +229,9 @@ def payments_merge_by_id(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _merge_replay(spark, rows, "payment_id", rows.columns, raw, "payments_by_id")
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine.  A delivery sees the mark raised by every
-# earlier delivery; a payment becomes loadable when both it and its ride have
-# arrived.
+# The same results stated as SQL over the raw tables, for checking on another
+# engine.  A delivery sees the mark raised by every earlier delivery; a payment
+# becomes loadable when both it and its ride have arrived.
 _RIDE_COLS = ", ".join(STG_RIDES_COLUMNS)
 _STG_RIDES_ARRIVAL = (STG_RIDES_SQL.replace("FROM rides", ", loaded_at FROM rides"))
 

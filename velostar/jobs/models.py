@@ -94,7 +94,8 @@ def fct_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _first_load(spark, star(spark, raw_dir).fct_payments, "fct_payments")
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine for each model of the full build.
+# Each model of the full build stated as SQL over the raw tables, for checking
+# on another engine.
 STG_BIKES_SQL = """
 SELECT upper(rideable_type) AS bike_type_id,
        upper(nombre_tipo_bici) AS bike_type_name,

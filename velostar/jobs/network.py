@@ -30,7 +30,8 @@ def station_components(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size")
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine: components by recursive label spreading.
+# The same result stated as SQL over the raw tables, for checking on another
+# engine: components by recursive label spreading.
 STATION_COMPONENTS_SQL = f"""
 WITH RECURSIVE {STAR_CTES},
 e AS (SELECT DISTINCT start_station_id AS a, end_station_id AS b FROM rides_d

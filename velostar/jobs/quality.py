@@ -92,7 +92,8 @@ _GOLD_TABLES = {
     **{m: getattr(sql_models, m.upper() + "_SQL") for m in GOLD_MODELS},
 }
 
-# The same results stated as SQL over the raw tables, for checking on another engine, generated from the same declared checks.
+# The same reports stated as SQL over the raw tables, for checking on another
+# engine, generated from the same declared checks.
 QUALITY_BRONZE_SQL = checks_sql(bronze_checks(), _BRONZE_TABLES)
 QUALITY_SILVER_SQL = checks_sql(silver_checks(), _SILVER_TABLES)
 QUALITY_GOLD_SQL = checks_sql(gold_checks(), _GOLD_TABLES)

@@ -157,7 +157,8 @@ def _count_sql(model: str, sql: str) -> str:
     return f"SELECT '{model}' AS table_name, '{layer_of(model)}' AS layer, count(*) AS row_count FROM ({sql})"
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine: the row count of every rebuilt table.
+# The same result stated as SQL over the raw tables, for checking on another
+# engine: the row count of every rebuilt table.
 FULL_REFRESH_SQL = "\nUNION ALL\n".join(
     [_count_sql(m, getattr(sql_models, m.upper() + "_SQL")) for m in SILVER_MODELS + GOLD_MODELS]
     + [_count_sql(HISTORY_MODEL, DIM_USER_SQL)])

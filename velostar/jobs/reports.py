@@ -122,7 +122,8 @@ def stratified_ride_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.stratified_ride_sample(star(spark, raw_dir).rides)
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine.
+# The same results stated as SQL over the raw tables, for checking on another
+# engine.
 REVENUE_BY_ZONE_BIKE_SQL = f"""
 WITH {STAR_CTES},
 rev AS (SELECT ride_id, sum(net_price_usd) AS ride_net FROM paid GROUP BY ride_id),

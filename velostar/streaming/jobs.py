@@ -114,7 +114,8 @@ def stream_daily_payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return daily_payment_totals(dedup_payments(spark, raw_glob(raw_dir, "payments"), folders))
 
 
-# The same results stated as SQL over the raw tables, for checking on another engine: the first arrival of each id.
+# The same results stated as SQL over the raw tables, for checking on another
+# engine: the first arrival of each id.
 _FIRST_RIDES = """
 WITH r AS (SELECT upper(ride_id) AS ride_id, upper(user_id) AS user_id,
        upper(rideable_type) AS bike_type_id,
