@@ -333,3 +333,39 @@ SELECT bike_type_id, max(n) AS rides,
        min(ride_length_mins) AS min_mins, max(ride_length_mins) AS max_mins
 FROM v GROUP BY bike_type_id
 """
+
+
+def station_rebalancing_need(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average net bikes leaving each station per hour of day (positive: needs bikes)."""
+    return reports.station_rebalancing_need(star(spark, raw_dir).rides)
+
+
+def payment_retry_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rides whose payment failed at least once, with the attempts and how they ended."""
+    return reports.payment_retry_chains(star(spark, raw_dir).payments)
+
+
+STATION_REBALANCING_NEED_SQL = f"""
+WITH {STAR_CTES},
+moves AS (SELECT start_station_id AS station_id, start_hour AS hour, start_date AS day, 1 AS dep, 0 AS arr
+          FROM rides_d WHERE start_station_id IS NOT NULL AND start_hour IS NOT NULL
+          UNION ALL
+          SELECT end_station_id, hour(ended_at), CAST(ended_at AS DATE), 0, 1
+          FROM rides_d WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL),
+days AS (SELECT station_id, count(DISTINCT day) AS active_days FROM moves GROUP BY 1)
+SELECT m.station_id, m.hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       d.active_days, (sum(dep) - sum(arr)) / d.active_days AS net_outflow_per_day
+FROM moves m JOIN days d USING (station_id) GROUP BY m.station_id, m.hour, d.active_days
+"""
+
+PAYMENT_RETRY_CHAINS_SQL = f"""
+WITH {STAR_CTES},
+ranked AS (SELECT *, CASE payment_status WHEN 'COMPLETED' THEN 3 WHEN 'PENDING' THEN 2
+                      WHEN 'FAILED' THEN 1 ELSE 0 END AS r FROM payments_d)
+SELECT ride_id, count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'FAILED') AS failed_attempts,
+       min(payment_date) AS first_attempt_date,
+       min(payment_date) FILTER (WHERE payment_status = 'COMPLETED') AS paid_date,
+       arg_max(payment_status, (epoch(payment_date)::BIGINT * 10 + r)) AS final_status
+FROM ranked GROUP BY ride_id
+HAVING count(*) FILTER (WHERE payment_status = 'FAILED') > 0
+"""

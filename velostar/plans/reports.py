@@ -361,3 +361,47 @@ def stratified_ride_sample(rides: DataFrame, fraction: float = 0.01, seed: int =
     cols = ["ride_id", "bike_type_id", "started_at"]
     coin = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1_000_000_000)) / F.lit(1e9)
     return rides.select(*cols).distinct().where(coin < F.lit(fraction))
+
+
+def station_rebalancing_need(rides: DataFrame) -> DataFrame:
+    """Average net bikes leaving each station per hour of day, over the days it was active.
+
+    Positive values mean the station empties at that hour and needs bikes
+    brought in beforehand; negative values mean it fills up.  Departures
+    and arrivals are one union and one aggregate; the per-day average
+    divides by the station's active days, so idle days count as zero.
+    """
+    dep = rides.where(F.col("start_station_id").isNotNull() & F.col("start_hour").isNotNull()).select(
+        F.col("start_station_id").alias("station_id"), F.col("start_hour").alias("hour"),
+        F.col("start_date").alias("day"), F.lit(1).alias("dep"), F.lit(0).alias("arr"))
+    arr = rides.where(F.col("end_station_id").isNotNull() & F.col("ended_at").isNotNull()).select(
+        F.col("end_station_id").alias("station_id"), F.hour("ended_at").cast("long").alias("hour"),
+        F.col("ended_at").cast("date").alias("day"), F.lit(0).alias("dep"), F.lit(1).alias("arr"))
+    moves = dep.unionByName(arr)
+    days = moves.groupBy("station_id").agg(F.countDistinct("day").alias("active_days"))
+    per_hour = moves.groupBy("station_id", "hour").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    return per_hour.join(days, "station_id").select(
+        "station_id", "hour", "departures", "arrivals", "active_days",
+        ((F.col("departures") - F.col("arrivals")) / F.col("active_days")).alias("net_outflow_per_day"))
+
+
+def payment_retry_chains(payments: DataFrame) -> DataFrame:
+    """Per ride with a failed payment attempt: how many attempts failed and how it ended.
+
+    Attempts are the distinct payment rows of the ride (any payment id);
+    ``final_status`` is the status of the latest attempt by payment date,
+    completed winning a tie, and ``paid_date`` the first completed date.
+    """
+    status = F.col("payment_status")
+    rank = (F.when(status == "COMPLETED", 3).when(status == "PENDING", 2)
+            .when(status == "FAILED", 1).otherwise(0))
+    per_ride = payments.groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(status == "FAILED", 1)).alias("failed_attempts"),
+        F.min("payment_date").alias("first_attempt_date"),
+        F.min(F.when(status == "COMPLETED", F.col("payment_date"))).alias("paid_date"),
+        F.max(F.struct(F.col("payment_date"), rank.alias("r"), status.alias("s"))).alias("last"))
+    return per_ride.where(F.col("failed_attempts") > 0).select(
+        "ride_id", "attempts", "failed_attempts", "first_attempt_date", "paid_date",
+        F.col("last.s").alias("final_status"))
