@@ -45,3 +45,25 @@ def test_greatest_reads_marks_and_scans_batches_without_them(spark, scratch):
     t.write_uncommitted(spark.createDataFrame([(dt.date(2030, 1, 1), 4)], schema))
     assert t.greatest("d") == dt.date(2022, 3, 1)
     assert t.greatest("n") == 3
+
+
+def test_keyed_merge_rewrites_only_touched_buckets(spark, scratch):
+    import pytest as _pytest
+    from velostar.operators.incremental import MergeConflict
+    from velostar.sources.keyed import KeyedTable
+    t = KeyedTable(spark, f"{scratch}/keyed", "k", buckets=8)
+    cols = ["k", "v", "at"]
+    schema = "k string, v string, at int"
+    t.merge(spark.createDataFrame([(f"k{i}", "a", 1) for i in range(40)], schema), "at", cols)
+    before = {r.k: r.v for r in t.read().collect()}
+    assert len(before) == 40
+    rewritten = t.merge(spark.createDataFrame([("k3", "b", 2), ("k3", "b", 2), ("new", "c", 2)], schema),
+                        "at", cols)
+    assert rewritten <= 2
+    after = {r.k: r.v for r in t.read().collect()}
+    assert after["k3"] == "b" and after["new"] == "c" and len(after) == 41
+    assert all(after[k] == v for k, v in before.items() if k != "k3")
+    again = t.merge(spark.createDataFrame([("k3", "b", 2)], schema), "at", cols)
+    assert again == 1 and {r.k: r.v for r in t.read().collect()} == after
+    with _pytest.raises(MergeConflict):
+        t.merge(spark.createDataFrame([("k5", "x", 9), ("k5", "y", 9)], schema), "at", cols)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.functions.clean import literal
-from velostar.operators.incremental import MergeConflict, latest_per_key, newer_than
+from velostar.operators.incremental import MergeConflict, newer_than
 from velostar.plans import loads as plans
 from velostar.jobs.models import STG_RIDES_SQL
 from velostar.jobs.refresh import run_together
 from velostar.plans.staging import STG_RIDES_COLUMNS, stg_rides_with_arrival
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
+from velostar.sources.keyed import KeyedTable
 from velostar.sources.tables import CommittedTable
 
 LATE_LOOKBACK = dt.timedelta(days=3)
@@ -198,20 +199,15 @@ def rides_late_tolerant_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _merge_replay(spark: SparkSession, rows: DataFrame, key: str, columns: list[str],
                   raw: RawTables, job: str) -> DataFrame:
     """Merge deliveries run by run into a keyed table: the latest delivery of a key wins."""
-    table = CommittedTable(spark, work_dir(spark, job))
+    table = KeyedTable(spark, work_dir(spark, job), key)
     previous = None
     for cutoff in run_cutoffs(raw):
         arrived = rows.where(F.col("loaded_at") <= literal(cutoff))
         if previous is not None:
             arrived = arrived.where(F.col("loaded_at") > literal(previous))
-        updates = arrived.select(*columns)
-        merged_in = table.read().unionByName(updates) if table.exists() else updates
-        merged = latest_per_key(merged_in, key, "loaded_at", columns)
-        if not merged.where("tie_conflict").isEmpty():
-            raise MergeConflict(f"rows of one {key} share the latest delivery but differ")
-        table.replace(merged.drop("tie_conflict"))
+        table.merge(arrived, "loaded_at", columns)
         previous = cutoff
-    return table.read()
+    return table.read().select(*columns)
 
 
 def rides_merge_by_id(spark: SparkSession, raw_dir: str) -> DataFrame:

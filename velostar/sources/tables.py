@@ -81,6 +81,11 @@ def _decode(item: dict | None):
     return item["v"]
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it is absent)."""
+    return _list_dirs(spark, path)
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
