@@ -162,8 +162,11 @@ def _positive_probability():
 # Payment failure -----------------------------------------------------------------
 
 def payment_examples(payments: DataFrame, rides: DataFrame, users: DataFrame) -> DataFrame:
-    """Each payment attempt with its method, amount, ride and rider attributes."""
-    pay = payments.select(F.upper("payment_id").alias("payment_id"),
+    """Each payment attempt with its method, amount, ride and rider attributes.
+
+    Attempts without a status have no known outcome and are left out.
+    """
+    pay = payments.where(F.col("payment_status").isNotNull()).select(F.upper("payment_id").alias("payment_id"),
                           F.upper("ride_id").alias("ride_key"),
                           F.upper("payment_method").alias("method"),
                           F.col("fecha_pago").cast("date").alias("payment_date"),
