@@ -1,15 +1,15 @@
 """Graph algorithms as iterated joins and aggregates over edge DataFrames.
 
 Both algorithms keep one row per node and one row per edge and run each
-step as a join plus a grouped aggregate.  Every step's result is written
-with ``checkpoint()`` to the session's checkpoint folder, which cuts the
+step as a join plus a grouped aggregate.  Results are written with
+``checkpoint()`` to the session's checkpoint folder, which cuts the
 lineage so a long iteration neither re-plans an ever-growing query nor
 recomputes from the start after a lost executor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.session import shared_root
@@ -20,54 +20,49 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-                      max_iter: int = 500, check_every: int = 5) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                      max_iter: int = 1000, steps_per_checkpoint: int = 3) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``.
 
     Returns ``(node, score)`` with scores summing to 1: the fixed point of
     ``p(t) = (1-d)/N + d * (sum_s p(s) w(s,t) / out(s) + sum_dangling p(s) / N)``,
-    where dangling nodes have no outgoing weight.  Iteration stops when no
-    score moves by more than ``tol`` relative to its value; the distance to
-    the fixed point is then below ``tol * d / (1 - d)`` relative.
+    where dangling nodes have no outgoing weight.
 
-    The dangling mass is a sum over the node table (one row per node); it is
-    spread with a whole-table window, so the node table must stay a bounded
-    size (stations, not rides).
+    Spreading dangling mass uniformly, like the teleport, gives the same
+    ranks as iterating ``x = (1-d)/N + d * sum_s x(s) w(s,t) / out(s)`` and
+    normalizing at the end, so no step needs a sum over all nodes: each step
+    reads the previous ranks once (one join and one grouped sum).  Steps are
+    chained lazily and checkpointed every ``steps_per_checkpoint``; the
+    iteration stops when no rank moved by more than ``tol`` relative over
+    the last chain of steps.
     """
-    spark = edges.sparkSession
     nodes = (edges.select(F.col("src").alias("node"))
              .union(edges.select(F.col("dst").alias("node"))).distinct())
-    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_w"))
+    out_w = edges.groupBy(F.col("src").alias("out_node")).agg(F.sum("weight").alias("out_w"))
     links = _checkpointed(
-        edges.join(out_w, edges["src"] == out_w["node"])
+        edges.join(out_w, edges["src"] == out_w["out_node"])
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share")))
-    node_info = _checkpointed(
-        nodes.join(out_w, "node", "left")
-        .select("node", F.col("out_w").isNull().alias("dangling")))
-    n = node_info.count()
+    nodes = _checkpointed(nodes)
+    n = nodes.count()
     base = (1.0 - damping) / n
-    ranks = _checkpointed(node_info.select("node", "dangling", F.lit(1.0 / n).alias("p")))
-
-    everything = Window.partitionBy()
-    for i in range(1, max_iter + 1):
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "p"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("share")).alias("c")))
-        dangling_mass = F.sum(F.when(F.col("dangling"), F.col("p")).otherwise(F.lit(0.0))).over(everything)
-        nxt = (ranks.withColumn("dm", dangling_mass)
-               .join(contrib, "node", "left")
-               .select("node", "dangling", F.col("p").alias("p_prev"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / F.lit(n)))
-                       .alias("p")))
-        # Each step reads the previous ranks twice, so it is written out
-        # before the next step; otherwise every step would recompute the last.
-        nxt = _checkpointed(nxt)
-        if i % check_every == 0:
-            moved = nxt.agg(F.max(F.abs(F.col("p") - F.col("p_prev")) / F.col("p"))).first()[0]
-            if moved is not None and moved <= tol:
-                ranks = nxt.drop("p_prev")
-                break
-        ranks = nxt.drop("p_prev")
-    return ranks.select("node", F.col("p").alias("score"))
+    ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_iter:
+        previous = ranks
+        for _ in range(steps_per_checkpoint):
+            contrib = (links.join(ranks.select(F.col("node").alias("src"), "x"), "src")
+                       .groupBy(F.col("dst").alias("node"))
+                       .agg(F.sum(F.col("x") * F.col("share")).alias("c")))
+            ranks = nodes.join(contrib, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
+        ranks = _checkpointed(ranks)
+        done += steps_per_checkpoint
+        moved = (ranks.join(previous.select("node", F.col("x").alias("x_prev")), "node")
+                 .agg(F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x"))).first()[0])
+        if moved is None or moved <= tol:
+            break
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
