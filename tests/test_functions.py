@@ -71,3 +71,15 @@ def test_literal_keeps_wall_clock_time(spark):
     got = spark.range(1).select(clean.literal(value).alias("t")).first()["t"]
     assert got == value
     assert spark.range(1).select(clean.literal(value).alias("t")).schema["t"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_hour_start_and_epoch_stay_on_the_wall_clock(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT CAST('2023-03-12 02:30:00' AS TIMESTAMP_NTZ) AS t")
+        row = df.select(clean.hour_start("t").alias("h"), clean.epoch_micros("t").alias("e")).first()
+        assert row.h == dt.datetime(2023, 3, 12, 2, 0)
+        assert row.e == int((dt.datetime(2023, 3, 12, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -29,3 +29,20 @@ def test_sequence_with_a_hot_rider_matches_a_window(spark):
     assert len(got) == n
     for r in got:
         assert (r.ride_number, r.mins_since_previous) == want_map[r.ride_id]
+
+
+def test_minute_gaps_ignore_daylight_saving_shifts(spark):
+    from velostar.streaming.jobs import late_ride_flags
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rides = spark.createDataFrame(
+            [("U1", "A", dt.datetime(2023, 3, 12, 1, 30)), ("U1", "B", dt.datetime(2023, 3, 12, 3, 30))],
+            "user_id string, ride_id string, started_at timestamp_ntz")
+        got = {r.ride_id: r.mins_since_previous for r in rider_ride_sequence(rides).collect()}
+        assert got == {"A": None, "B": 120}
+        flags = late_ride_flags(rides.withColumn("first_loaded_at", F.lit("2023-03-13 01:30:00")
+                                                 .cast("timestamp_ntz"))).collect()
+        assert {r.ride_id: r.lateness_hours for r in flags} == {"A": 24.0, "B": 22.0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

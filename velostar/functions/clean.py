@@ -89,3 +89,14 @@ def literal(value) -> Column:
     if isinstance(value, _dt.date):
         return F.lit(value.isoformat()).cast("date")
     return F.lit(value)
+
+
+def hour_start(c: str | Column) -> Column:
+    """A timestamp_ntz truncated to its hour, on the wall clock (no time-zone round trip)."""
+    col = _col(c)
+    return col.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(col))
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp_ntz, on the wall clock."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))

@@ -19,15 +19,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.functions.clean import literal
+from velostar.functions.clean import epoch_micros, literal
 from velostar.operators.relational import broadcast_if_small
 
 
 def time_cut(df: DataFrame, column: str, share: float = 0.8) -> dt.datetime:
     """The instant before which ``share`` of the rows fall (one approximate quantile)."""
-    secs = df.select(F.unix_micros(F.col(column).cast("timestamp")).alias("t")).approxQuantile(
-        "t", [share], 0.001)[0]
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(secs))
+    micros = df.select(epoch_micros(column).alias("t")).approxQuantile("t", [share], 0.001)[0]
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))
 
 
 def _categorical(column: str) -> list:

@@ -288,10 +288,10 @@ def rider_ride_sequence(rides: DataFrame) -> DataFrame:
     seq = sequence_within(
         rides.where(F.col("user_id").isNotNull()).select("user_id", "ride_id", "started_at"),
         "user_id", ["started_at", "ride_id"], "started_at", number="ride_number", previous="prev")
-    gap_secs = F.unix_seconds(F.col("started_at").cast("timestamp")) - F.unix_seconds(
-        F.col("prev").cast("timestamp"))
+    # Wall-clock difference of two timestamp_ntz values, whatever the session time zone.
+    gap_micros = F.timestamp_diff("MICROSECOND", F.col("prev"), F.col("started_at"))
     return seq.select("user_id", "ride_id", "started_at", "ride_number",
-                      F.floor(gap_secs / 60).cast("long").alias("mins_since_previous"))
+                      F.floor(gap_micros / F.lit(60_000_000)).cast("long").alias("mins_since_previous"))
 
 
 def rides_outside_calendar(stg_rides: DataFrame, stg_dates: DataFrame,

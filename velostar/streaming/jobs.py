@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.functions.clean import amount, as_date, upper_text
+from velostar.functions.clean import amount, as_date, hour_start, upper_text
 from velostar.plans.staging import STG_RIDES_COLUMNS, ride_columns
 from velostar.session import work_dir
 from velostar.sources.raw import raw_glob, raw_schema
@@ -76,14 +76,14 @@ def dedup_payments(spark: SparkSession, source: str, folders: StreamFolders,
 def station_hourly_counts(rides: DataFrame) -> DataFrame:
     """Ride starts per station in hourly tumbling windows of event time."""
     return (rides.where(F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull())
-            .groupBy(F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz").alias("window_start"),
+            .groupBy(hour_start("started_at").alias("window_start"),
                      "start_station_id")
             .agg(F.count(F.lit(1)).alias("rides")))
 
 
 def late_ride_flags(rides: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
-    micros = F.unix_micros(F.col(ARRIVAL).cast("timestamp")) - F.unix_micros(
-        F.col("started_at").cast("timestamp"))
+    # Wall-clock difference of two timestamp_ntz values, whatever the session time zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col(ARRIVAL))
     hours = (micros / F.lit(3_600_000_000.0)).alias("lateness_hours")
     return rides.select("ride_id", "started_at", ARRIVAL, hours).withColumn(
         "is_late", F.col("lateness_hours") > F.lit(float(late_after_hours)))
