@@ -97,6 +97,17 @@ def hour_start(c: str | Column) -> Column:
     return col.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(col))
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (timestamp_ntz) on the wall clock.
+
+    Subtracting two timestamp_ntz values gives an exact day-time interval;
+    read as seconds it never passes through the session time zone, so
+    daylight-saving changes do not shift it.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a timestamp_ntz, on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.functions.clean import micros_between
 from velostar.operators.relational import broadcast_if_small
 from velostar.operators.sequence import sequence_within
 
@@ -289,7 +290,7 @@ def rider_ride_sequence(rides: DataFrame) -> DataFrame:
         rides.where(F.col("user_id").isNotNull()).select("user_id", "ride_id", "started_at"),
         "user_id", ["started_at", "ride_id"], "started_at", number="ride_number", previous="prev")
     # Wall-clock difference of two timestamp_ntz values, whatever the session time zone.
-    gap_micros = F.timestamp_diff("MICROSECOND", F.col("prev"), F.col("started_at"))
+    gap_micros = micros_between("prev", "started_at")
     return seq.select("user_id", "ride_id", "started_at", "ride_number",
                       F.floor(gap_micros / F.lit(60_000_000)).cast("long").alias("mins_since_previous"))
 

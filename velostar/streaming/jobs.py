@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.functions.clean import amount, as_date, hour_start, upper_text
+from velostar.functions.clean import amount, as_date, hour_start, micros_between, upper_text
 from velostar.plans.staging import STG_RIDES_COLUMNS, ride_columns
 from velostar.session import work_dir
 from velostar.sources.raw import raw_glob, raw_schema
@@ -83,7 +83,7 @@ def station_hourly_counts(rides: DataFrame) -> DataFrame:
 
 def late_ride_flags(rides: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     # Wall-clock difference of two timestamp_ntz values, whatever the session time zone.
-    micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col(ARRIVAL))
+    micros = micros_between("started_at", ARRIVAL)
     hours = (micros / F.lit(3_600_000_000.0)).alias("lateness_hours")
     return rides.select("ride_id", "started_at", ARRIVAL, hours).withColumn(
         "is_late", F.col("lateness_hours") > F.lit(float(late_after_hours)))
