@@ -42,13 +42,16 @@ def gold_report(wh: Warehouse) -> DataFrame:
 
 
 def quality_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Silver checks on the staging tables a full refresh leaves."""
-    return silver_report(refresh(spark, raw_dir, work_dir(spark, "warehouse")))
+    """Silver checks on the staging tables a full refresh leaves (only silver is rebuilt)."""
+    return silver_report(refresh(spark, raw_dir, work_dir(spark, "warehouse"), layers=("silver",)))
 
 
 def quality_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Gold checks on the dimensions and facts a full refresh leaves."""
-    return gold_report(refresh(spark, raw_dir, work_dir(spark, "warehouse")))
+    """Gold checks on the dimensions and facts a full refresh leaves.
+
+    The member history has no declared checks, so it is not rebuilt here.
+    """
+    return gold_report(refresh(spark, raw_dir, work_dir(spark, "warehouse"), history=False))
 
 
 def checks_sql(checks: list[Check], tables: dict[str, str], prefix: str = "t_") -> str:

@@ -112,17 +112,21 @@ def build_history(raw: RawTables, wh: Warehouse) -> None:
 
 
 def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV",
-            layers: tuple[str, ...] = ("silver", "gold")) -> Warehouse:
+            layers: tuple[str, ...] = ("silver", "gold"), history: bool = True) -> Warehouse:
     """Rebuild the silver and/or gold tables of ``env`` from the raw tables under ``raw_dir``.
 
     Refreshing only gold reads the silver tables the last silver refresh left.
+    ``history=False`` leaves the member history out of a gold refresh.
     """
     raw = RawTables(spark, raw_dir)
     wh = Warehouse(spark, root, env)
     if "silver" in layers:
         build_silver(raw, wh)
     if "gold" in layers:
-        run_together([lambda: build_gold(wh), lambda: build_history(raw, wh)], workers=2)
+        tasks = [lambda: build_gold(wh)]
+        if history:
+            tasks.append(lambda: build_history(raw, wh))
+        run_together(tasks, workers=2)
     return wh
 
 
