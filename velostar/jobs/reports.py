@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostar.jobs.models import STAR_CTES, STG_DATES_SQL, STG_RIDES_SQL, STG_PAYMENTS_SQL, star
+from velostar.jobs.models import (
+    STAR_CTES,
+    STG_BIKES_SQL,
+    STG_DATES_SQL,
+    STG_PAYMENTS_SQL,
+    STG_RIDES_SQL,
+    star,
+)
 from velostar.plans import reports
 
 
@@ -369,3 +376,29 @@ SELECT ride_id, count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'F
 FROM ranked GROUP BY ride_id
 HAVING count(*) FILTER (WHERE payment_status = 'FAILED') > 0
 """
+
+
+def enriched_rides_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct ride with its bike, stations, zone, weather, calendar and rider attributes."""
+    s = star(spark, raw_dir)
+    small = {t: s.fits(t) for t in ("bikes", "stations", "weather", "dates")}
+    return reports.enriched_rides_wide(s.rides, s.dim_bike, s.dim_station, s.dim_weather,
+                                       s.dim_date, s.stg_users, small)
+
+
+ENRICHED_RIDES_WIDE_SQL = f"""
+WITH {STAR_CTES},
+bikes AS ({STG_BIKES_SQL}),
+names AS (SELECT DISTINCT station_id, station_name, zone_name FROM dim_station),
+members AS (SELECT DISTINCT user_id, member_type FROM stg_users)
+SELECT r.ride_id, r.started_at, r.ride_length_mins, b.bike_type_name, b.is_electric,
+       s.station_name AS start_station_name, s.zone_name AS start_zone_name,
+       e.station_name AS end_station_name, w.temp_category, d.is_weekend, m.member_type
+FROM rides_d r
+LEFT JOIN bikes b ON r.bike_type_id = b.bike_type_id
+LEFT JOIN names s ON r.start_station_id = s.station_id
+LEFT JOIN names e ON r.end_station_id = e.station_id
+LEFT JOIN dim_weather w ON r.weather_id = w.weather_id
+LEFT JOIN dim_date d ON r.start_date = d.date_id
+LEFT JOIN members m ON r.user_id = m.user_id
+"""

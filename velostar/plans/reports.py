@@ -406,3 +406,41 @@ def payment_retry_chains(payments: DataFrame) -> DataFrame:
     return per_ride.where(F.col("failed_attempts") > 0).select(
         "ride_id", "attempts", "failed_attempts", "first_attempt_date", "paid_date",
         F.col("last.s").alias("final_status"))
+
+
+def enriched_rides_wide(rides: DataFrame, dim_bike: DataFrame, dim_station: DataFrame,
+                        dim_weather: DataFrame, dim_date: DataFrame, stg_users: DataFrame,
+                        small: dict[str, bool] | None = None) -> DataFrame:
+    """Each ride with its bike, station, zone, weather, calendar and rider attributes.
+
+    Every lookup is a left join on a key that is unique in the lookup, so
+    the result keeps exactly one row per ride.  The fixed-size lookups are
+    broadcast after their size check; riders grow with the data, so that
+    join is left to adaptive execution, which splits a very active rider.
+    """
+    small = small or {}
+    bikes = broadcast_if_small(dim_bike.select(F.col("bike_type_id").alias("b_id"), "bike_type_name",
+                                               "is_electric"), known_small=small.get("bikes"))
+    names = dim_station.select("station_id", "station_name", "zone_name").distinct()
+    start = broadcast_if_small(names.select(F.col("station_id").alias("s_id"),
+                                            F.col("station_name").alias("start_station_name"),
+                                            F.col("zone_name").alias("start_zone_name")),
+                               known_small=small.get("stations"))
+    end = broadcast_if_small(names.select(F.col("station_id").alias("e_id"),
+                                          F.col("station_name").alias("end_station_name")),
+                             known_small=small.get("stations"))
+    weather = broadcast_if_small(dim_weather.select(F.col("weather_id").alias("w_id"), "temp_category"),
+                                 known_small=small.get("weather"))
+    cal = broadcast_if_small(dim_date.select(F.col("date_id").alias("d_id"), "is_weekend"),
+                             known_small=small.get("dates"))
+    members = stg_users.select(F.col("user_id").alias("u_id"), "member_type").distinct()
+    return (rides
+            .join(bikes, F.col("bike_type_id") == F.col("b_id"), "left")
+            .join(start, F.col("start_station_id") == F.col("s_id"), "left")
+            .join(end, F.col("end_station_id") == F.col("e_id"), "left")
+            .join(weather, F.col("weather_id") == F.col("w_id"), "left")
+            .join(cal, F.col("start_date") == F.col("d_id"), "left")
+            .join(members, F.col("user_id") == F.col("u_id"), "left")
+            .select("ride_id", "started_at", "ride_length_mins", "bike_type_name", "is_electric",
+                    "start_station_name", "start_zone_name", "end_station_name", "temp_category",
+                    "is_weekend", "member_type"))
