@@ -67,3 +67,16 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, scratch):
     assert again == 1 and {r.k: r.v for r in t.read().collect()} == after
     with _pytest.raises(MergeConflict):
         t.merge(spark.createDataFrame([("k5", "x", 9), ("k5", "y", 9)], schema), "at", cols)
+
+
+def test_monthly_partitions_read_back_to_the_fact(spark, small_dir, scratch):
+    from velostar.jobs import refresh
+    from velostar.plans.staging import stg_rides
+    from velostar.sources.raw import RawTables
+    fact = stg_rides(RawTables(spark, small_dir).rides)
+    table = refresh.write_fact_by_month(spark, fact, f"{scratch}/by_month")
+    back = table.read().drop("month").select(*fact.columns)
+    assert back.exceptAll(fact).isEmpty() and fact.exceptAll(back).isEmpty()
+    folders = [name for name in __import__("os").listdir(table.live_batches()[0].replace("file:", ""))
+               if name.startswith("month=")]
+    assert "month=2022-01-01" in folders

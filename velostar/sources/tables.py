@@ -161,24 +161,22 @@ class CommittedTable:
 
         For each column in ``track`` the batch's greatest value is recorded
         next to it, so :meth:`greatest` reads a high-water mark without
-        scanning the table.  The maxima are observed while the batch is
-        written, so recording them costs no extra pass.
+        scanning the table.  The maxima are read from the new batch alone.
+        (Spark's ``observe`` would save that read, but a session that has
+        used an observation can fail to serialize later ML tasks.)
         """
-        from pyspark.sql import Observation
-        from pyspark.sql import functions as F
-
         kind = "append" if self.exists() else "base"
-        observation = None
-        if track:
-            observation = Observation("batch_marks")
-            df = df.observe(observation, *[F.max(c).alias(c) for c in track])
         folder = self._write(df, kind, partition_by)
-        if observation is not None:
-            found = observation.get
-            _write_text(self.spark, f"{folder}/{MARKS_FILE}",
-                        json.dumps({c: _encode(found.get(c)) for c in track}))
+        if track:
+            self._record_marks(folder, track)
         return folder
 
+    def _record_marks(self, folder: str, track: tuple[str, ...]) -> None:
+        from pyspark.sql import functions as F
+        row = self.spark.read.parquet(folder).agg(*[F.max(c).alias(c) for c in track]).first()
+        _write_text(self.spark, f"{folder}/{MARKS_FILE}",
+                    json.dumps({c: _encode(row[c]) for c in track}))
+
     def greatest(self, column: str):
         """The greatest ``column`` over the table; None when empty or absent.
 
