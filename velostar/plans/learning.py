@@ -122,17 +122,20 @@ def churn_examples(users: DataFrame, rides: DataFrame, memberships: DataFrame) -
                  F.max("day").alias("last_day"),
                  F.sum(F.when(F.datediff(F.col("at").cast("date"), F.col("day")) <= 90, F.col("n"))
                        .otherwise(0)).alias("rides_90d")))
-    out = labelled.join(hist, (F.col("user_id") == F.col("h_user")) & (F.col("extracted_at") == F.col("at")), "left")
+    out = labelled.join(hist, (F.col("user_id") == F.col("h_user"))
+                        & (F.col("extracted_at") == F.col("at")), "left")
+    export_day = F.col("extracted_at").cast("date")
     return out.select(
         "user_id", "extracted_at", "label",
         F.coalesce("member_type", F.lit("UNKNOWN")).alias("member_type"),
         F.coalesce("plan_type", F.lit("NONE")).alias("plan_type"),
         F.coalesce("age", F.lit(0.0)).alias("age"),
-        F.coalesce(F.datediff(F.col("extracted_at").cast("date"), "registered"), F.lit(0)).cast("double").alias("tenure_days"),
+        F.coalesce(F.datediff(export_day, "registered"), F.lit(0)).cast("double").alias("tenure_days"),
         F.coalesce("rides", F.lit(0)).cast("double").alias("rides"),
         F.coalesce("mins", F.lit(0)).cast("double").alias("mins"),
         F.coalesce("rides_90d", F.lit(0)).cast("double").alias("rides_90d"),
-        F.coalesce(F.datediff(F.col("extracted_at").cast("date"), "last_day"), F.lit(9999)).cast("double").alias("days_since_ride"),
+        F.coalesce(F.datediff(export_day, "last_day"), F.lit(9999)).cast("double")
+        .alias("days_since_ride"),
     )
 
 
@@ -165,7 +168,8 @@ def payment_examples(payments: DataFrame, rides: DataFrame, users: DataFrame) ->
 
     Attempts without a status have no known outcome and are left out.
     """
-    pay = payments.where(F.col("payment_status").isNotNull()).select(F.upper("payment_id").alias("payment_id"),
+    known = payments.where(F.col("payment_status").isNotNull())
+    pay = known.select(F.upper("payment_id").alias("payment_id"),
                           F.upper("ride_id").alias("ride_key"),
                           F.upper("payment_method").alias("method"),
                           F.col("fecha_pago").cast("date").alias("payment_date"),
@@ -256,8 +260,8 @@ def demand_backtest(rides: DataFrame, dim_date: DataFrame, until: dt.date, days:
     actual = (rides.where((F.col("start_date") >= literal(until)) & (F.col("start_date") < literal(end))
                           & F.col("start_station_id").isNotNull() & F.col("start_hour").isNotNull())
               .groupBy(F.col("start_station_id").alias("station_id"),
-                       (F.col("start_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("start_hour")))
-                       .alias("hour_start"))
+                       (F.col("start_date").cast("timestamp_ntz")
+                        + F.make_dt_interval(hours=F.col("start_hour"))).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("actual_rides")))
     return (fc.join(actual, ["station_id", "hour_start"], "full_outer")
             .select("station_id", "hour_start",
