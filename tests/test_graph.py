@@ -1,4 +1,4 @@
-"""Station network algorithms against direct computations on small graphs."""
+"""Station network algorithms against direct computations on small made-up graphs."""
 
 from __future__ import annotations
 

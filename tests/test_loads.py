@@ -1,8 +1,8 @@
 """High-water-mark loads against a plain-Python replay, one run per delivery.
 
-The raw rows are built here: late rides, rides tied with the mark, exact
-repeats, a lower-case copy, a payment that arrives before its ride, an
-orphan payment and a late payment for an already loaded day.
+The raw rows are made up for the test: late rides, rides tied with the
+mark, exact repeats, a lower-case copy, a payment that arrives before its
+ride, an orphan payment and a late payment for an already loaded day.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Checks must fail when the data is wrong, not only pass when it is right."""
+"""Checks must fail when the data is wrong, not only pass when it is right.
+
+The small tables here are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming first arrivals: deliveries land as files, the stream stops and restarts."""
+"""Streaming first arrivals: deliveries land as files, the stream stops and restarts.
+
+The rides and payments are made up for the test.
+"""
 
 from __future__ import annotations
 
