@@ -120,13 +120,19 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV",
     """
     raw = RawTables(spark, raw_dir)
     wh = Warehouse(spark, root, env)
-    if "silver" in layers:
-        build_silver(raw, wh)
-    if "gold" in layers:
-        tasks = [lambda: build_gold(wh)]
-        if history:
-            tasks.append(lambda: build_history(raw, wh))
-        run_together(tasks, workers=2)
+
+    def layered() -> None:
+        if "silver" in layers:
+            build_silver(raw, wh)
+        if "gold" in layers:
+            build_gold(wh)
+
+    # The member history reads the raw rider and membership exports, not the
+    # silver tables, so it runs alongside the layered build from the start.
+    tasks = [layered]
+    if "gold" in layers and history:
+        tasks.append(lambda: build_history(raw, wh))
+    run_together(tasks, workers=2)
     return wh
 
 
