@@ -9,7 +9,6 @@ from velostar.jobs.refresh import GOLD_MODELS, SILVER_MODELS, Warehouse, refresh
 from velostar.operators.quality import (
     ACCEPTED_VALUES,
     NOT_NULL,
-    RELATIONSHIPS,
     UNIQUE,
     Check,
     run_checks,
