@@ -402,3 +402,27 @@ LEFT JOIN dim_weather w ON r.weather_id = w.weather_id
 LEFT JOIN dim_date d ON r.start_date = d.date_id
 LEFT JOIN members m ON r.user_id = m.user_id
 """
+
+
+def promo_uplift_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per start zone and month: rides and completed revenue with and without a promotion."""
+    s = star(spark, raw_dir)
+    return reports.promo_uplift_by_zone(s.rides, s.completed_payments, s.dim_station,
+                                        s.fits("stations"))
+
+
+PROMO_UPLIFT_BY_ZONE_SQL = f"""
+WITH {STAR_CTES},
+rev AS (SELECT ride_id, sum(net_price_usd) AS ride_net FROM paid GROUP BY ride_id),
+zones AS (SELECT DISTINCT station_id, zone_name FROM dim_station),
+r AS (SELECT z.zone_name, CAST(date_trunc('month', d.start_date) AS DATE) AS month,
+             d.promo_code IS NOT NULL AS promo, coalesce(rev.ride_net, 0) AS net
+      FROM rides_d d LEFT JOIN zones z ON d.start_station_id = z.station_id
+      LEFT JOIN rev ON d.ride_id = rev.ride_id WHERE d.start_date IS NOT NULL)
+SELECT zone_name, month, count(*) FILTER (WHERE promo) AS promo_rides,
+       count(*) FILTER (WHERE NOT promo) AS plain_rides,
+       CAST(sum(CASE WHEN promo THEN net ELSE 0 END) AS DECIMAL(28,2)) AS promo_net_revenue,
+       CAST(sum(CASE WHEN NOT promo THEN net ELSE 0 END) AS DECIMAL(28,2)) AS plain_net_revenue,
+       (count(*) FILTER (WHERE promo))::DOUBLE / count(*) AS promo_share
+FROM r GROUP BY zone_name, month
+"""

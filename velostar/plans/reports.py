@@ -444,3 +444,26 @@ def enriched_rides_wide(rides: DataFrame, dim_bike: DataFrame, dim_station: Data
             .select("ride_id", "started_at", "ride_length_mins", "bike_type_name", "is_electric",
                     "start_station_name", "start_zone_name", "end_station_name", "temp_category",
                     "is_weekend", "member_type"))
+
+
+def promo_uplift_by_zone(rides: DataFrame, completed_payments: DataFrame, dim_station: DataFrame,
+                         small: bool | None = None) -> DataFrame:
+    """Per start zone and month: rides and completed net revenue with and without a promotion.
+
+    Shows where promotions bring extra rides rather than discounting rides
+    that would have happened anyway.  Payments are summed per ride before
+    the join, so each side of it holds one row per ride.
+    """
+    zones = station_zone(dim_station, small)
+    per_ride = (_with_revenue(rides.select("ride_id", "start_station_id", "start_date", "promo_code"),
+                              completed_payments)
+                .join(zones, F.col("start_station_id") == F.col("zone_station_id"), "left"))
+    promo = F.col("promo_code").isNotNull()
+    revenue = F.coalesce(F.col("ride_net"), F.lit(0))
+    return (per_ride.where(F.col("start_date").isNotNull())
+            .groupBy("zone_name", month_of("start_date").alias("month"))
+            .agg(F.count(F.when(promo, 1)).alias("promo_rides"),
+                 F.count(F.when(~promo, 1)).alias("plain_rides"),
+                 F.sum(F.when(promo, revenue).otherwise(0)).cast(MONEY).alias("promo_net_revenue"),
+                 F.sum(F.when(~promo, revenue).otherwise(0)).cast(MONEY).alias("plain_net_revenue"))
+            .withColumn("promo_share", F.col("promo_rides") / (F.col("promo_rides") + F.col("plain_rides"))))
