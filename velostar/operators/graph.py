@@ -65,27 +65,33 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph of ``(src, dst)`` edges.
 
     Returns ``(node, component)`` where the component id is the smallest
-    node id in it.  Each round every node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.
+    node id in it.  Rounds alternate two rewirings until nothing changes:
+    first every node hands its larger neighbours to the smallest node it
+    knows, then its smaller ones.  Each round shortens every path by a large
+    factor, so long chains take few rounds; there is no limit on them.
     """
-    undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-    adj = _checkpointed(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = _checkpointed(undirected.select(F.col("src").alias("node")).distinct()
-                           .withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        offers = (adj.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("l").alias("best")))
-        nxt = _checkpointed(
-            labels.join(offers, "node", "left")
-            .select("node", F.least("label", F.coalesce("best", "label")).alias("label"),
-                    (F.coalesce("best", "label") < F.col("label")).alias("moved")))
-        changed = nxt.where("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if changed == 0:
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst"))).distinct()
+    # Stored links point from the larger node ``a`` to the smaller node ``b``.
+    links = _checkpointed(edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = (larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                   .union(least.select("a", "m")))
+        links = _checkpointed(smaller.distinct())
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                        F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = now
+    return nodes.join(links, F.col("node") == F.col("a"), "left").select(
+        "node", F.coalesce("b", "node").alias("component"))
