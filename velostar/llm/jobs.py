@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import bpe, packing, simhash
-from velostar.llm.common import read_documents
+from velostar.llm import bpe, mixing, packing, quality, repeats, simhash, toxicity
+from velostar.llm.common import read_documents, read_labels
 from velostar.llm.exact import exact_duplicates
 from velostar.llm.shards import balanced_shards
 
@@ -55,3 +55,38 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprints of every document and the near-duplicate group each belongs to."""
     return simhash.near_duplicates(read_documents(spark, sf_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    return repeats.without_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out(folds: int, fold: int):
+    """True for documents whose id falls in the fold that no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is good text; a quarter of the labels is held out."""
+    docs, held_out = read_documents(spark, sf_dir), _held_out(4, 2)
+    model = quality.train(docs, read_labels(spark, sf_dir).where(~held_out))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is toxic; a fifth of the labels is held out."""
+    docs, held_out = read_documents(spark, sf_dir), _held_out(5, 0)
+    model = toxicity.train(docs, read_labels(spark, sf_dir).where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is to a model learnt from four fifths of them, and its bits per byte."""
+    docs, held_out = read_documents(spark, sf_dir), _held_out(5, 1)
+    return mixing.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
