@@ -29,27 +29,31 @@ from velostar.llm.common import saved, slices
 from velostar.llm.windows import PIECE_BYTES, Hashes, runs
 
 THRESHOLD = 400
-_ITEM = "key long, start long, count long, digit long, rest long, rest2 long, many boolean"
+_ITEM = "key long, start long, count long, digit long, rest long, rest2 long, copies int"
+# Values of ``copies``: none seen yet, some in the same piece of input, and being one of those.
+_ALONE, _LEADING, _SETTLED = 0, 1, 2
 
 
 def _items(key, start, count, digit, rest, rest2) -> pa.RecordBatch:
-    """Rows to sort.  Of equal ones a single row keeps its digit; the others are
-    settled, and dealt out evenly instead."""
-    _, first, same, times = np.unique(np.stack([digit, rest, rest2]), axis=1, return_index=True,
-                                      return_inverse=True, return_counts=True) if len(digit) else (digit,) * 4
-    same = same.reshape(-1)
-    settled = np.ones(len(digit), bool)
-    settled[first] = False
+    """Rows to sort.  Of equal ones the row with the least key keeps its digit; the others
+    are settled, and dealt out evenly instead."""
+    order = np.lexsort((start, key))
+    key, start, count, digit, rest, rest2 = (c[order] for c in (key, start, count, digit, rest, rest2))
+    _, first, times = np.unique(np.stack([digit, rest, rest2], axis=1).view("V24").ravel(),
+                                return_index=True, return_counts=True)
+    copies = np.full(len(digit), _SETTLED, np.int32)
+    copies[first] = np.where(times > 1, _LEADING, _ALONE)
     spread = (key ^ (start * 0x9E3779B97F4A7C1)) * 0x5851F42D4C957F2D
     return pa.RecordBatch.from_arrays(
-        [pa.array(c) for c in (key, start, count, np.where(settled, spread, digit), rest, rest2, times[same] > 1)],
+        [pa.array(c) for c in (key, start, count, np.where(copies == _SETTLED, spread, digit), rest, rest2, copies)],
         names=[f.split()[0] for f in _ITEM.split(", ")])
 
 
-def _sorted(items: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """Items beside their neighbours in sorted order; whether one equals a neighbour;
-    whether it is the first of several different ones under its digit."""
-    order = Window.partitionBy("digit").orderBy("rest", "rest2")
+def _sorted(items: DataFrame, spare_one: bool) -> tuple[DataFrame, Column, Column]:
+    """Items beside their neighbours in sorted order; whether one is to go, as it equals
+    another (with ``spare_one``: another before it); whether it is the first of several
+    different ones under its digit."""
+    order = Window.partitionBy("digit").orderBy("rest", "rest2", "key", "start")
     group = Window.partitionBy("digit")
     placed = items.select(
         "*", *[f(c).over(order).alias(f"{name}_{c}") for name, f in (("last", F.lag), ("next", F.lead))
@@ -57,7 +61,8 @@ def _sorted(items: DataFrame) -> tuple[DataFrame, Column, Column]:
         (F.min("rest").over(group) != F.max("rest").over(group)).alias("mixed"))
     as_last = F.col("last_rest").eqNullSafe(F.col("rest")) & F.col("last_rest2").eqNullSafe(F.col("rest2"))
     as_next = F.col("next_rest").eqNullSafe(F.col("rest")) & F.col("next_rest2").eqNullSafe(F.col("rest2"))
-    return placed, F.col("many") | as_last | as_next, F.col("mixed") & ~as_last
+    goes = (F.col("copies") == _SETTLED) | as_last
+    return placed, goes if spare_one else goes | (F.col("copies") == _LEADING) | as_next, F.col("mixed") & ~as_last
 
 
 def _pieces(keys, texts, threshold):
@@ -76,12 +81,13 @@ def _pieces(keys, texts, threshold):
 
 
 def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", spare_one: bool = False) -> DataFrame:
     """One row per document: (id, ``n_bytes``, ``kept``, ``removed``).
 
     Every byte is removed that lies in a string of ``threshold`` bytes which
     also starts elsewhere in the corpus, in the same document or another,
-    overlaps included.  ``kept`` holds the other bytes in order and
+    overlaps included; with ``spare_one`` one occurrence of each string stays,
+    always in the document that comes first in a fixed random order.  ``kept`` holds the other bytes in order and
     ``removed`` the maximal removed stretches (start, length).  A missing
     text counts as empty; shorter texts than the threshold stay as they are.
     Repeated rows are repeated texts and lose their windows.  Other columns
@@ -121,12 +127,12 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
                                  np.ones(len(at), np.int64), first, second, second)
 
     placed, repeated, opened = _sorted(texts.where(F.octet_length("text") >= threshold)
-                                       .select("key", "text").mapInArrow(scan, _ITEM))
+                                       .select("key", "text").mapInArrow(scan, _ITEM), spare_one)
     decided = saved(placed.select("key", "start", "count", repeated.alias("repeated"), opened.alias("opened"))
                     .where("repeated or opened"))
     open_runs = decided.where("opened").groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     windows, repeated, _ = _sorted(by_key.join(open_runs, "key").select("key", "text", "runs")
-                                   .mapInArrow(single_windows, _ITEM))
+                                   .mapInArrow(single_windows, _ITEM), spare_one)
     spans = (decided.where("repeated").select("key", "start", "count")
              .union(windows.where(repeated).select("key", "start", "count"))
              .groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
@@ -166,12 +172,12 @@ def _merged(found: pa.StructArray, threshold: int) -> list[tuple[int, int]]:
 
 def drop_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts.
+    """``docs`` with all but one occurrence of repeated passages cut out of their texts.
 
     Characters of which a cut leaves only some bytes go with it; documents of
     which nothing is left are dropped, those that were empty before stay.
     """
-    cut = (without_repeats(docs, threshold, id_column, text_column).where(F.size("removed") > 0)
+    cut = (without_repeats(docs, threshold, id_column, text_column, spare_one=True).where(F.size("removed") > 0)
            .groupBy(F.col(id_column).alias("_cut_id")).agg(F.first("kept").alias("_kept")))
     text = F.col("_kept").cast("string")
     whole = F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
