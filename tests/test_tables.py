@@ -47,26 +47,38 @@ def test_greatest_reads_marks_and_scans_batches_without_them(spark, scratch):
     assert t.greatest("n") == 3
 
 
-def test_keyed_merge_rewrites_only_touched_buckets(spark, scratch):
+def test_keyed_merge_keeps_the_latest_row_per_key(spark, scratch):
     import pytest as _pytest
     from velostar.operators.incremental import MergeConflict
     from velostar.sources.keyed import KeyedTable
-    t = KeyedTable(spark, f"{scratch}/keyed", "k", buckets=8)
+    t = KeyedTable(spark, f"{scratch}/keyed", "k")
     cols = ["k", "v", "at"]
     schema = "k string, v string, at int"
     t.merge(spark.createDataFrame([(f"k{i}", "a", 1) for i in range(40)], schema), "at", cols)
     before = {r.k: r.v for r in t.read().collect()}
     assert len(before) == 40
-    rewritten = t.merge(spark.createDataFrame([("k3", "b", 2), ("k3", "b", 2), ("new", "c", 2)], schema),
-                        "at", cols)
-    assert rewritten <= 2
+    update = spark.createDataFrame([("k3", "b", 2), ("k3", "b", 2), ("new", "c", 2)], schema)
+    # A merge stopped while writing leaves the table as it was; running it again finishes it.
+    t.table.write_uncommitted(update)
+    assert {r.k: r.v for r in t.read().collect()} == before
+    t.merge(update, "at", cols)
     after = {r.k: r.v for r in t.read().collect()}
     assert after["k3"] == "b" and after["new"] == "c" and len(after) == 41
     assert all(after[k] == v for k, v in before.items() if k != "k3")
-    again = t.merge(spark.createDataFrame([("k3", "b", 2)], schema), "at", cols)
-    assert again == 1 and {r.k: r.v for r in t.read().collect()} == after
+    t.merge(spark.createDataFrame([("k3", "b", 2)], schema), "at", cols)
+    assert {r.k: r.v for r in t.read().collect()} == after
     with _pytest.raises(MergeConflict):
         t.merge(spark.createDataFrame([("k5", "x", 9), ("k5", "y", 9)], schema), "at", cols)
+    assert {r.k: r.v for r in t.read().collect()} == after
+
+
+def test_copies_that_differ_by_swapped_nulls_conflict(spark, scratch):
+    import pytest as _pytest
+    from velostar.operators.incremental import MergeConflict
+    from velostar.sources.keyed import KeyedTable
+    rows = spark.createDataFrame([("a", 5, None, 1), ("a", None, 5, 1)], "k string, x int, y int, at int")
+    with _pytest.raises(MergeConflict):
+        KeyedTable(spark, f"{scratch}/swapped", "k").merge(rows, "at", ["k", "x", "y", "at"])
 
 
 def test_monthly_partitions_read_back_to_the_fact(spark, small_dir, scratch):

@@ -21,7 +21,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                      max_iter: int = 1000, steps_per_checkpoint: int = 3) -> DataFrame:
+                      steps_per_checkpoint: int = 3) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``.
 
     Returns ``(node, score)`` with scores summing to 1: the fixed point of
@@ -46,8 +46,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
     n = nodes.count()
     base = (1.0 - damping) / n
     ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
+    while True:
         previous = ranks
         for _ in range(steps_per_checkpoint):
             contrib = (links.join(ranks.select(F.col("node").alias("src"), "x"), "src")
@@ -56,7 +55,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
             ranks = nodes.join(contrib, "node", "left").select(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
         ranks = _checkpointed(ranks)
-        done += steps_per_checkpoint
         moved = (ranks.join(previous.select("node", F.col("x").alias("x_prev")), "node")
                  .agg(F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x"))).first()[0])
         if moved is None or moved <= tol:

@@ -70,7 +70,8 @@ def latest_per_key(rows: DataFrame, key: str, order: str, columns: list[str]) ->
     differ in ``columns``.  Everything is one grouped aggregate, so the
     copies of a hot key are collapsed map-side before the shuffle.
     """
-    h = F.xxhash64(*[F.col(c) for c in columns])
+    # A hash skips NULLs, so which columns are NULL is hashed as well.
+    h = F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
     row = F.struct(*[F.col(c) for c in columns])
     agg = rows.groupBy(key).agg(
         F.max(F.struct(F.col(order).alias("o"), h.alias("h"), row.alias("r"))).alias("top"),

@@ -1,65 +1,43 @@
-"""A table keyed by one column, stored in hash buckets of the key.
+"""A table with one row per key, kept up to date by merges.
 
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(key), n)``.
-A merge touches only the buckets its updates fall in: it reads those
-buckets (partition pruning), keeps the latest row per key, and replaces
-just those buckets with Spark's dynamic partition overwrite.  The merged
-rows are checkpointed first, so the write never reads the folder it
-replaces.  Merging is idempotent: applying a delivery again changes
-nothing, which is also how a merge stopped part-way is recovered.
+A merge joins the stored rows with the updates, keeps the latest row per key
+and replaces the table as a whole through :class:`CommittedTable`.  Readers
+see the old table until the new one is committed, so a merge that is stopped
+at any point loses nothing, and running it again finishes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velostar.operators.incremental import MergeConflict, latest_per_key
 from velostar.session import shared_root
-from velostar.sources.tables import list_folders
-
-BUCKET = "bucket"
+from velostar.sources.tables import CommittedTable
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.table = CommittedTable(spark, path)
 
     def exists(self) -> bool:
-        """True once a bucket folder has been written.  (A dynamic partition
-        overwrite leaves no success marker at the table root.)"""
-        return any(name.startswith(f"{BUCKET}=") for name in list_folders(self.spark, self.path))
+        return self.table.exists()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
-
-    def bucket_of(self, df: DataFrame):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return self.table.read()
 
-    def merge(self, updates: DataFrame, order: str, columns: list[str]) -> int:
+    def merge(self, updates: DataFrame, order: str, columns: list[str]) -> None:
         """Upsert ``updates``: per key the row with the greatest ``order`` wins.
 
         Raises :class:`MergeConflict` when rows sharing a key's greatest
-        ``order`` differ.  Returns the number of buckets rewritten.
+        ``order`` differ, and leaves the table as it was.
         """
         shared_root(self.spark)
-        upd = updates.select(*columns).withColumn(BUCKET, self.bucket_of(updates))
-        touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
-        if not touched:
-            return 0
-        rows = upd
+        rows = updates.select(*columns)
         if self.exists():
-            stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            rows = stored.select(*columns, BUCKET).unionByName(upd)
-        merged = latest_per_key(rows, self.key, order, columns + [BUCKET]).checkpoint(eager=True)
+            rows = self.read().select(*columns).unionByName(rows)
+        merged = latest_per_key(rows, self.key, order, columns).checkpoint(eager=True)
         if not merged.where("tie_conflict").limit(1).isEmpty():
             raise MergeConflict(f"rows of one {self.key} share the latest {order} but differ")
-        # One task per bucket writes one file per bucket; keys are unique
-        # after the merge, so buckets are evenly sized.
-        (merged.drop("tie_conflict").repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        return len(touched)
+        self.table.replace(merged.drop("tie_conflict"))
