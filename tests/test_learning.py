@@ -99,10 +99,21 @@ def test_demand_forecast_follows_the_weekly_pattern(spark):
     rows = [(f"R{d}{k}", 1, d, 8) for d in days for k in range(2)]
     rides = spark.createDataFrame(rows, "ride_id string, start_station_id long, start_date date, start_hour long")
     cal = spark.createDataFrame([], "date_id date, is_weekend boolean")
-    bt = learning.demand_backtest(rides, cal, dt.date(2024, 3, 18), days=7, weeks=8).toPandas()
+    bt = learning.demand_backtest(rides, cal, dt.date(2024, 3, 18), days=7).toPandas()
     assert (bt.predicted_rides - bt.actual_rides).abs().max() < 1e-9
     fc = learning.demand_forecast(rides, cal, dt.date(2024, 3, 25)).collect()
-    assert [(r.hour_start.weekday(), r.hour_start.hour, r.predicted_rides) for r in fc] == [(0, 8, 2.0)]
+    assert len(fc) == 7 * 24
+    busy = [(r.hour_start.weekday(), r.hour_start.hour, round(r.predicted_rides, 9)) for r in fc if r.predicted_rides]
+    assert busy == [(0, 8, 2.0)]
+
+
+def test_demand_forecast_keeps_stations_with_only_old_rides_and_days_beyond_the_calendar(spark):
+    rides = spark.createDataFrame([("A", 1, dt.date(2022, 1, 3), 8), ("B", 2, dt.date(2024, 3, 18), 9)],
+                                  "ride_id string, start_station_id long, start_date date, start_hour long")
+    cal = spark.createDataFrame([(dt.date(2022, 1, 1), True)], "date_id date, is_weekend boolean")
+    fc = learning.demand_forecast(rides, cal, dt.date(2024, 3, 25)).collect()
+    assert {r.station_id for r in fc if r.predicted_rides > 0} == {1, 2}
+    assert all(r.is_weekend == (r.hour_start.weekday() >= 5) for r in fc)
 
 
 def test_clustering_separates_distant_station_groups(spark):

@@ -218,44 +218,48 @@ def payment_failure_predictions(payments: DataFrame, rides: DataFrame, users: Da
 
 # Station demand ----------------------------------------------------------------
 
-def hourly_profile(rides: DataFrame, until: dt.date, weeks: int) -> DataFrame:
-    """Mean ride starts per (station, weekday, hour) over the ``weeks`` weeks before ``until``.
+def hourly_profile(rides: DataFrame, until: dt.date, half_life_weeks: float = 8.0) -> DataFrame:
+    """Mean ride starts per (station, weekday, hour) over all weeks before ``until``.
 
-    Hours without rides count as zero: each sum is divided by the number of
-    weeks, so no station-hour grid is ever built.
+    Recent weeks count more: a week's weight halves every ``half_life_weeks``.
+    Weeks without rides count as zero, since each sum is divided by the weight
+    of all weeks since the first ride.
     """
-    start = until - dt.timedelta(weeks=weeks)
-    window = rides.where((F.col("start_date") >= literal(start)) & (F.col("start_date") < literal(until))
-                         & F.col("start_station_id").isNotNull() & F.col("start_hour").isNotNull())
-    return (window.groupBy("start_station_id", F.dayofweek("start_date").alias("weekday"), "start_hour")
-            .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("predicted_rides")))
+    past = rides.where((F.col("start_date") < literal(until))
+                       & F.col("start_station_id").isNotNull() & F.col("start_hour").isNotNull())
+    first = past.agg(F.min("start_date")).first()[0]
+    weeks = -(-(until - first).days // 7) if first else 1
+    fade = 0.5 ** (1 / half_life_weeks)
+    age = F.floor((F.datediff(literal(until), "start_date") - 1) / 7)
+    return (past.groupBy("start_station_id", F.dayofweek("start_date").alias("weekday"), "start_hour")
+            .agg((F.sum(F.pow(F.lit(fade), age)) / F.lit(sum(fade**k for k in range(weeks)))).alias("mean_rides")))
 
 
-def demand_forecast(rides: DataFrame, dim_date: DataFrame, until: dt.date, days: int = 7,
-                    weeks: int = 8) -> DataFrame:
-    """Hourly ride starts per station for ``days`` days from ``until``.
+def demand_forecast(rides: DataFrame, dim_date: DataFrame, until: dt.date, days: int = 7) -> DataFrame:
+    """Ride starts for every station that has had any, in every hour of ``days`` days from ``until``.
 
-    The forecast for a station and hour is its mean for the same weekday and
-    hour over the last ``weeks`` weeks.  The days ahead are laid out as a
-    small table and matched on weekday, an equi-join rather than a product.
+    The forecast is the recency-weighted mean for the station, weekday and
+    hour.  Days without a calendar row take their weekend flag from the weekday.
     """
-    spark = rides.sparkSession
-    profile = hourly_profile(rides, until, weeks)
-    ahead = spark.createDataFrame([(until + dt.timedelta(days=i),) for i in range(days)], "day date")
-    cal = dim_date.select(F.col("date_id").alias("day"), "is_weekend")
-    ahead = ahead.join(cal, "day", "left").withColumn("weekday", F.dayofweek("day"))
-    return (profile.join(F.broadcast(ahead), "weekday")
+    profile = hourly_profile(rides, until)
+    hours = (profile.select("start_station_id").distinct()
+             .select("start_station_id", F.explode(F.sequence(
+                 literal(until), literal(until + dt.timedelta(days=days - 1)))).alias("day"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("start_hour"))
+             .withColumn("weekday", F.dayofweek("day")))
+    calendar = dim_date.where(F.col("date_id") >= literal(until)).select(F.col("date_id").alias("day"), "is_weekend")
+    return (hours.join(profile, ["start_station_id", "weekday", "start_hour"], "left").join(calendar, "day", "left")
             .select(F.col("start_station_id").alias("station_id"),
                     (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("start_hour")))
                     .alias("hour_start"),
-                    "is_weekend", "predicted_rides"))
+                    F.coalesce("is_weekend", F.col("weekday").isin(1, 7)).alias("is_weekend"),
+                    F.coalesce("mean_rides", F.lit(0.0)).alias("predicted_rides")))
 
 
-def demand_backtest(rides: DataFrame, dim_date: DataFrame, until: dt.date, days: int = 7,
-                    weeks: int = 8) -> DataFrame:
+def demand_backtest(rides: DataFrame, dim_date: DataFrame, until: dt.date, days: int = 7) -> DataFrame:
     """Forecast from ``until`` against what happened: per station and hour with
     rides forecast or seen, the forecast and the actual count."""
-    fc = demand_forecast(rides, dim_date, until, days, weeks)
+    fc = demand_forecast(rides, dim_date, until, days)
     end = until + dt.timedelta(days=days)
     actual = (rides.where((F.col("start_date") >= literal(until)) & (F.col("start_date") < literal(end))
                           & F.col("start_station_id").isNotNull() & F.col("start_hour").isNotNull())
