@@ -41,3 +41,8 @@ def test_components_take_the_smallest_id(spark):
     df = spark.createDataFrame(edges, "src long, dst long, weight double")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {5: 5, 6: 5, 7: 5, 8: 8, 9: 8, 3: 3}
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1500).selectExpr("(id * 7919) % 1501 as src", "((id + 1) * 7919) % 1501 as dst")
+    assert [r.component for r in connected_components(chain).select("component").distinct().collect()] == [0]
