@@ -113,7 +113,7 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
         for batch in batches:
             for part in slices(batch, PIECE_BYTES):
                 stretches = [(key, s["start"], s["count"], text[s["start"]:s["start"] + s["count"] + threshold - 1])
-                             for key, text, open_runs in zip(*(c.to_pylist() for c in part.columns))
+                             for _, key, text, open_runs in zip(*(c.to_pylist() for c in part.columns))
                              for s in open_runs]
                 for i in range(0, len(stretches), 2000):
                     keys, starts, counts, parts = zip(*stretches[i:i + 2000])
@@ -131,7 +131,8 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
     decided = saved(placed.select("key", "start", "count", repeated.alias("repeated"), opened.alias("opened"))
                     .where("repeated or opened"))
     open_runs = decided.where("opened").groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    windows, repeated, _ = _sorted(by_key.join(open_runs, "key").select("key", "text", "runs")
+    # The id goes along unused, so that this join and the last one share one shuffle of the texts.
+    windows, repeated, _ = _sorted(by_key.join(open_runs, "key").select("id", "key", "text", "runs")
                                    .mapInArrow(single_windows, _ITEM), spare_one)
     spans = (decided.where("repeated").select("key", "start", "count")
              .union(windows.where(repeated).select("key", "start", "count"))
