@@ -5,7 +5,8 @@ The small tables here are made up for the test.
 
 from __future__ import annotations
 
-from velostar.operators.quality import accepted_values, not_null, relationship, run_checks, unique
+from velostar.jobs import quality
+from velostar.operators.quality import accepted_values, failing_rows, not_null, relationship, run_checks, unique
 
 
 def test_each_kind_of_check_counts_its_failures(spark):
@@ -50,3 +51,28 @@ def test_date_relationship_only_warns(spark, small_dir):
         "table_name = 'fct_rides' AND column_name = 'start_date' AND check_name = 'relationships'"
     ).collect()
     assert len(rows) == 1 and rows[0].severity == "warn" and rows[0].status in ("warn", "pass")
+
+
+def test_rows_behind_failing_checks(spark):
+    child = spark.createDataFrame([("a", "x"), ("a", None), ("b", "q"), ("c", "y"), ("c", "y")], "id string, ref string")
+    parent = spark.createDataFrame([("x",), ("y",)], "id string")
+    checks = (not_null("child", "ref") + unique("child", "id") + accepted_values("child", "ref", ["x", "q"])
+              + relationship("child", "ref", "parent", "id", severity="warn"))
+    got = {tuple(r)[1:] for r in failing_rows({"child": child, "parent": parent}, checks).collect()}
+    assert got == {
+        ("ref", "not_null", "error", "a", None, 1),
+        ("id", "unique", "error", "a", "a", 2), ("id", "unique", "error", "c", "c", 2),
+        ("ref", "accepted_values", "error", "c", "y", 2),
+        ("ref", "relationships", "warn", "b", "q", 1),
+    }
+
+
+def test_failing_rows_add_up_to_the_suites_failures(spark, small_dir):
+    rows = quality.failing_check_rows(spark, small_dir).toPandas()
+    by_check = rows.groupby(["table_name", "column_name", "check_name"])
+    got = {k: g.failing_rows.sum() if k[2] in ("not_null", "relationships") else g.value.nunique() for k, g in by_check}
+    want = {}
+    for suite in (quality.quality_bronze, quality.quality_silver, quality.quality_gold):
+        want |= {(r.table_name, r.column_name, r.check_name): r.failures
+                 for r in suite(spark, small_dir).where("failures > 0").collect()}
+    assert got == want

@@ -11,6 +11,7 @@ from velostar.operators.quality import (
     NOT_NULL,
     UNIQUE,
     Check,
+    failing_rows,
     run_checks,
 )
 from velostar.operators.relational import latest_snapshot
@@ -53,6 +54,19 @@ def quality_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold_report(refresh(spark, raw_dir, work_dir(spark, "warehouse"), history=False))
 
 
+def standing_failures(wh: Warehouse, raw: RawTables, table: str | None = None) -> DataFrame:
+    """The rows behind failing checks in tables as they stand; of one ``table`` only, if given."""
+    tables = bronze_tables(raw) | {m: wh.read(m) for m in SILVER_MODELS + GOLD_MODELS}
+    checks = [c for c in bronze_checks() + silver_checks() + gold_checks() if table in (None, c.table)]
+    return failing_rows(tables, checks)
+
+
+def failing_check_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build an environment once, then list the rows behind every failing check of all three suites."""
+    wh = refresh(spark, raw_dir, work_dir(spark, "warehouse"), history=False)
+    return standing_failures(wh, RawTables(spark, raw_dir))
+
+
 def checks_sql(checks: list[Check], tables: dict[str, str], prefix: str = "t_") -> str:
     """The same checks as one SQL statement; ``tables`` maps each table to a SELECT."""
     used = sorted({c.table for c in checks} | {c.parent for c in checks if c.parent})

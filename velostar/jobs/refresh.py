@@ -111,14 +111,15 @@ def build_history(raw: RawTables, wh: Warehouse) -> None:
         apply_export(wh.spark, table, users, memberships, export)
 
 
-def refresh(spark: SparkSession, raw_dir: str, root: str, env: str = "DEV",
+def refresh(spark: SparkSession, raw_dir: str | RawTables, root: str, env: str = "DEV",
             layers: tuple[str, ...] = ("silver", "gold"), history: bool = True) -> Warehouse:
-    """Rebuild the silver and/or gold tables of ``env`` from the raw tables under ``raw_dir``.
+    """Rebuild the silver and/or gold tables of ``env`` from the raw tables under ``raw_dir``
+    (or from the given tables, for example landed ones).
 
     Refreshing only gold reads the silver tables the last silver refresh left.
     ``history=False`` leaves the member history out of a gold refresh.
     """
-    raw = RawTables(spark, raw_dir)
+    raw = raw_dir if isinstance(raw_dir, RawTables) else RawTables(spark, raw_dir)
     wh = Warehouse(spark, root, env)
 
     def layered() -> None:
@@ -157,6 +158,22 @@ def row_counts(wh: Warehouse, models: list[str]) -> DataFrame:
     return out
 
 
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count, null_values, text_chars) per table: its rows, and the
+    NULLs and characters in its text columns, to compare a copy with its original."""
+    out = None
+    for name, df in tables.items():
+        texts = [F.col(c) for c, kind in df.dtypes if kind == "string"]
+        nulls = sum((c.isNull().cast("long") for c in texts), F.lit(0))
+        chars = sum((F.coalesce(F.char_length(c), F.lit(0)).cast("long") for c in texts), F.lit(0))
+        part = df.agg(F.count(F.lit(1)).alias("row_count"),
+                      F.coalesce(F.sum(nulls), F.lit(0)).cast("long").alias("null_values"),
+                      F.coalesce(F.sum(chars), F.lit(0)).cast("long").alias("text_chars"))
+        part = part.select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.union(part)
+    return out
+
+
 def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild every table from the raw tables in one run and report each row count."""
     wh = refresh(spark, raw_dir, work_dir(spark, "warehouse"))

@@ -426,3 +426,20 @@ SELECT zone_name, month, count(*) FILTER (WHERE promo) AS promo_rides,
        (count(*) FILTER (WHERE promo))::DOUBLE / count(*) AS promo_share
 FROM r GROUP BY zone_name, month
 """
+
+
+def peak_bikes_in_use(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.peak_bikes_in_use(star(spark, raw_dir).rides)
+
+
+PEAK_BIKES_IN_USE_SQL = f"""
+WITH {STAR_CTES},
+r AS (SELECT bike_type_id AS kind, started_at AS s, ended_at AS e FROM rides_d WHERE ended_at > started_at),
+d AS (SELECT kind, s, CAST(unnest(generate_series(date_trunc('day', s),
+             date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM r),
+m AS (SELECT DISTINCT kind, day, greatest(s, day) AS moment FROM d),
+n AS (SELECT m.kind, day, moment, count(*) AS bikes FROM m JOIN r
+      ON m.kind IS NOT DISTINCT FROM r.kind AND r.s <= m.moment AND r.e > m.moment GROUP BY ALL)
+SELECT CAST(day AS DATE) AS ride_date, kind AS bike_type_id, bikes AS peak_bikes, moment AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY kind, day ORDER BY bikes DESC, moment) = 1
+"""

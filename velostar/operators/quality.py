@@ -134,6 +134,53 @@ def _orphan_count(chk: Check, child: DataFrame, parent: DataFrame) -> DataFrame:
     return _report(chk.table, RELATIONSHIPS, counts)
 
 
+FAILING_COLUMNS = ["table_name", "column_name", "check_name", "severity", "row_key", "value", "failing_rows"]
+
+
+def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The rows behind every failing check, counted by the table's first column and the checked value.
+
+    Not-null and accepted-values checks of a table share one scan, its unique
+    checks another; relationships are anti-joins, as in :func:`run_checks`.
+    """
+    parts: list[DataFrame] = []
+    for table in dict.fromkeys(c.table for c in checks):
+        df, here = tables[table], [c for c in checks if c.table == table]
+        row_key = f"CAST({_q(df.columns[0])} AS STRING)"
+
+        def found(chk: Check, fails: str) -> str:
+            return (f"CASE WHEN {fails} THEN named_struct('column_name', {_lit(chk.column)}, "
+                    f"'check_name', {_lit(chk.kind)}, 'severity', {_lit(chk.severity)}, "
+                    f"'row_key', {row_key}, 'value', CAST({_q(chk.column)} AS STRING)) END")
+
+        def counted(structs: list[str], rows: DataFrame = df) -> DataFrame:
+            return (rows.selectExpr(f"inline(array_compact(array({', '.join(structs)})))")
+                    .groupBy("column_name", "check_name", "severity", "row_key", "value")
+                    .agg(F.count(F.lit(1)).alias("failing_rows"))
+                    .select(F.lit(table).alias("table_name"), *FAILING_COLUMNS[1:]))
+
+        alone = [found(c, f"{_q(c.column)} IS NULL") for c in here if c.kind == NOT_NULL]
+        alone += [found(c, f"CAST({_q(c.column)} AS STRING) NOT IN ({', '.join(map(_lit, c.values))})")
+                  for c in here if c.kind == ACCEPTED_VALUES]
+        if alone:
+            parts.append(counted(alone))
+        keys = [found(c, f"{_q(c.column)} IS NOT NULL") for c in here if c.kind == UNIQUE]
+        if keys:
+            rows = counted(keys)
+            repeated = (rows.groupBy("column_name", "value").agg(F.sum("failing_rows").alias("n"))
+                        .where("n > 1").drop("n"))
+            parts.append(rows.join(repeated, ["column_name", "value"]).select(*FAILING_COLUMNS))
+        for chk in here:
+            if chk.kind == RELATIONSHIPS:
+                parents = tables[chk.parent].select(F.col(chk.parent_column).alias("_parent")).distinct()
+                orphans = df.join(parents, F.col(chk.column) == F.col("_parent"), "left_anti")
+                parts.append(counted([found(chk, f"{_q(chk.column)} IS NOT NULL")], orphans))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
+
+
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
                checks: Sequence[Check]) -> DataFrame:
     """Run ``checks`` over ``tables`` and report every check, passing or not."""

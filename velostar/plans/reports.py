@@ -467,3 +467,26 @@ def promo_uplift_by_zone(rides: DataFrame, completed_payments: DataFrame, dim_st
                  F.sum(F.when(promo, revenue).otherwise(0)).cast(MONEY).alias("promo_net_revenue"),
                  F.sum(F.when(~promo, revenue).otherwise(0)).cast(MONEY).alias("plain_net_revenue"))
             .withColumn("promo_share", F.col("promo_rides") / (F.col("promo_rides") + F.col("plain_rides"))))
+
+
+def peak_bikes_in_use(rides: DataFrame) -> DataFrame:
+    """Per day and bike type, the most rides under way at one moment and when that first was.
+
+    Rides are cut at midnight and their starts and ends summed up per second,
+    so each window sorts at most one row per second of one day, however many
+    rides there are.
+    """
+    day_start = F.col("ride_date").cast("timestamp_ntz")
+    next_day = F.date_add("ride_date", 1).cast("timestamp_ntz")
+    last_moment = F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND")
+    cut = (rides.where("ended_at > started_at")
+           .select("bike_type_id", "started_at", "ended_at", F.explode(F.sequence(
+               F.to_date("started_at"), F.to_date(last_moment))).alias("ride_date"))
+           .select("bike_type_id", "ride_date", F.inline(F.array(
+               F.struct(F.greatest("started_at", day_start).alias("moment"), F.lit(1).alias("change")),
+               F.struct(F.least("ended_at", next_day).alias("moment"), F.lit(-1).alias("change"))))))
+    changes = cut.groupBy("bike_type_id", "ride_date", "moment").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("bike_type_id", "ride_date").orderBy("moment")
+    return (changes.withColumn("in_use", F.sum("change").over(so_far))
+            .groupBy("ride_date", "bike_type_id")
+            .agg(F.max("in_use").alias("peak_bikes"), F.min_by("moment", F.struct(-F.col("in_use"), "moment")).alias("peak_at")))
