@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tests.builders import payment, ride, ts, write_raw
 from tests.support import same_rows
 from velostar.jobs import loads
+from velostar.plans import loads as plans
 from velostar.plans.staging import STG_PAYMENTS_COLUMNS
+from velostar.sources.raw import RawTables
 
 RIDES = [
     ride("R1", "2022-01-01 08:00:00", "2022-01-02 03:00:00"),
@@ -104,7 +106,6 @@ def test_rerun_without_new_deliveries_appends_nothing(spark, raw_dir, scratch):
 def test_empty_target_counts_as_first_load(spark, raw_dir, scratch):
     from velostar.sources.tables import CommittedTable
     from velostar.plans.staging import stg_rides
-    from velostar.sources.raw import RawTables
     raw = RawTables(spark, raw_dir)
     CommittedTable(spark, f"{scratch}/stg_rides").append(stg_rides(raw.rides).limit(0))
     result = loads.replay(spark, raw_dir, scratch, [_runs()[-1]])
@@ -160,3 +161,31 @@ def test_merge_fails_when_latest_copies_differ(spark, scratch):
 def test_payment_merge_refuses_nothing_on_identical_ties(spark, raw_dir):
     got = loads.payments_merge_by_id(spark, raw_dir)
     assert got.groupBy("payment_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_environment_update_appends_only_newer_rows(spark, raw_dir, scratch):
+    raw = RawTables(spark, raw_dir)
+    cutoff = ts("2022-01-04 12:00:00")
+    early = raw.replaced(rides=loads.visible(raw.rides, cutoff), payments=loads.visible(raw.payments, cutoff))
+
+    def fact_state(wh):
+        return {m: (wh.read(m).count(), len(wh.table(m).live_batches()))
+                for m in ("stg_rides", "fct_rides", "stg_payments", "fct_payments")}
+
+    first = fact_state(loads.update(spark, early, scratch))
+    # Seven rides have arrived; P2 pairs with both copies of its ride, and one payment has no ride.
+    assert first == {"stg_rides": (7, 1), "fct_rides": (7, 1), "stg_payments": (6, 1), "fct_payments": (6, 1)}
+    # Four rides started later than all stored ones; R6 ties with the newest and is not newer.
+    second = fact_state(loads.update(spark, raw, scratch))
+    assert second == {"stg_rides": (11, 2), "fct_rides": (11, 2), "stg_payments": (10, 2), "fct_payments": (10, 2)}
+    assert fact_state(loads.update(spark, raw, scratch)) == second
+
+
+def test_stored_mark_is_applied_before_any_shuffle(spark, raw_dir):
+    raw = RawTables(spark, raw_dir)
+    for increment, cursor in (
+            (plans.rides_increment(raw.rides, ts("2022-06-01 00:00:00")), "started_at"),
+            (plans.payments_increment(raw.payments, raw.rides, dt.date(2022, 6, 1)), "fecha_pago")):
+        plan = increment._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and cursor in line]
+        assert scans and all(" > 2022-06-01" in s for s in scans)

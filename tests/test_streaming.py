@@ -59,7 +59,7 @@ def test_one_batch_holding_several_deliveries_still_keeps_the_first(spark, scrat
 def test_replayed_micro_batch_is_written_once(spark, scratch):
     log = CommittedTable(spark, f"{scratch}/log")
     sink = log_sink(log)
-    batch = spark.createDataFrame([(1,)], "x int")
+    batch = spark.createDataFrame([("K", (1,)), ("K", (2,))], "key string, first struct<at: int>")
     sink(batch, 7)
     sink(batch, 7)
     assert log.read().count() == 1

@@ -20,7 +20,16 @@ from velostar.functions.clean import literal
 from velostar.operators.incremental import MergeConflict, newer_than
 from velostar.plans import loads as plans
 from velostar.jobs.models import STG_RIDES_SQL
-from velostar.jobs.refresh import run_together
+from velostar.jobs.refresh import (
+    GOLD_MODELS,
+    SILVER_MODELS,
+    Warehouse,
+    build_gold,
+    build_history,
+    build_silver,
+    row_counts,
+    run_together,
+)
 from velostar.plans.staging import STG_RIDES_COLUMNS, stg_rides_with_arrival
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
@@ -66,6 +75,8 @@ class FactLoad:
     def promote(self) -> None:
         """Append to the fact the staging rows above the fact's own mark."""
         mark = _mark(self.fact, self.cursor)
+        if mark is not None and _mark(self.staging, self.cursor) <= mark:
+            return
         self.fact.append(newer_than(self.staging.read(), self.cursor, mark), track=(self.cursor,))
 
 
@@ -97,6 +108,52 @@ class Loads:
         return cls(FactLoad(table("stg_rides"), table("fct_rides"), "started_at"),
                    FactLoad(table("stg_payments"), table("fct_payments"), "payment_date"))
 
+    @classmethod
+    def of(cls, wh: Warehouse) -> Loads:
+        """The loads into one environment's own silver and gold tables."""
+        return cls(FactLoad(wh.table("stg_rides"), wh.table("fct_rides"), "started_at"),
+                   FactLoad(wh.table("stg_payments"), wh.table("fct_payments"), "payment_date"))
+
+
+def update(spark: SparkSession, raw: RawTables, root: str, env: str = "DEV") -> Warehouse:
+    """The everyday run of a standing environment: new rides and payments are appended.
+
+    Rides that started, and payments dated, after the newest stored one go to
+    the silver and then to the gold table; older rows are not read again.  The
+    small lookup and rider tables are replaced and new rider exports join the
+    member history.  An environment without tables gets its first full load.
+    Without new rows no table of rides or payments changes.
+    """
+    wh = Warehouse(spark, root, env)
+    loads = Loads.of(wh)
+
+    def lookups() -> None:
+        build_silver(raw, wh, [m for m in SILVER_MODELS if m not in ("stg_rides", "stg_payments")])
+        build_gold(wh, [m for m in GOLD_MODELS if m not in ("fct_rides", "fct_payments")])
+
+    run_together([lookups, lambda: build_history(raw, wh),
+                  lambda: load_rides(raw.rides, loads.rides, by_delivery=False),
+                  lambda: load_payments(raw.payments, raw.rides, loads.payments, by_delivery=False)])
+    return wh
+
+
+def environment_update(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What the latest deliveries add to an environment built before they arrived.
+
+    The environment is built from the rides and payments of all years but the
+    last and then updated with everything: per table, its rows before and after.
+    """
+    raw, earlier = RawTables(spark, raw_dir), RawTables(spark, raw_dir)
+    cutoffs = run_cutoffs(raw)
+    if len(cutoffs) > 1:
+        earlier = earlier.replaced(rides=visible(raw.rides, cutoffs[-2]), payments=visible(raw.payments, cutoffs[-2]))
+    root = work_dir(spark, "environment")
+    facts = ["stg_rides", "stg_payments", "fct_rides", "fct_payments"]
+    before = row_counts(update(spark, earlier, root), facts)
+    after = row_counts(update(spark, raw, root), facts)
+    return before.withColumnRenamed("row_count", "rows_before").join(
+        after.select("table_name", F.col("row_count").alias("rows_after")), "table_name")
+
 
 def run_once(raw: RawTables, loads: Loads, cutoff: dt.datetime,
              rides: bool = True, payments: bool = True) -> None:
@@ -270,6 +327,27 @@ WHERE ride_id NOT IN (SELECT ride_id FROM f WHERE ride_id IS NOT NULL)
 GROUP BY ride_id
 """
 
+# The first load holds the payments whose rides had arrived; the update adds what lies above the newest stored row.
+ENVIRONMENT_UPDATE_SQL = f"""
+WITH cut AS (SELECT CASE WHEN year(min(t)) = year(max(t)) THEN max(t)
+                         ELSE date_trunc('year', max(t)) - INTERVAL 1 MICROSECOND END AS seen_until
+             FROM (SELECT loaded_at AS t FROM rides UNION ALL SELECT loaded_at FROM payments)),
+r AS ({_STG_RIDES_ARRIVAL}),
+pairs AS (SELECT CAST(p.fecha_pago AS DATE) AS payment_date, greatest(p.loaded_at, r.loaded_at) AS ready_at
+          FROM payments p JOIN rides r ON upper(p.ride_id) = upper(r.ride_id)),
+ride_rows AS (SELECT count(*) FILTER (WHERE loaded_at <= seen_until) AS old,
+                     max(started_at) FILTER (WHERE loaded_at <= seen_until) AS mark
+              FROM r, cut),
+pay_rows AS (SELECT count(*) FILTER (WHERE ready_at <= seen_until) AS old,
+                    max(payment_date) FILTER (WHERE ready_at <= seen_until) AS mark
+             FROM pairs, cut),
+totals AS (SELECT 'rides' AS what, old, old + (SELECT count(*) FROM r WHERE started_at > mark) AS new FROM ride_rows
+           UNION ALL
+           SELECT 'payments', old, old + (SELECT count(*) FROM pairs WHERE payment_date > mark) FROM pay_rows)
+SELECT prefix || what AS table_name, layer, old AS rows_before, new AS rows_after
+FROM totals, (VALUES ('stg_', 'silver'), ('fct_', 'gold')) AS t(prefix, layer)
+"""
+
 RESUME_AFTER_STOP_SQL = f"""
 SELECT 'fct_rides' AS table_name, count(*) AS row_count FROM ({INCREMENTAL_RIDES_LOAD_SQL})
 UNION ALL

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from velostar.functions.clean import epoch_micros, literal
 from velostar.operators.relational import broadcast_if_small
+from velostar.sources.tables import written_once
 
 
 def time_cut(df: DataFrame, column: str, share: float = 0.8) -> dt.datetime:
@@ -64,7 +65,7 @@ def ride_duration_predictions(rides: DataFrame, dim_weather: DataFrame,
     Start station enters as its mean training length (a target encoding),
     so the model stays small however many stations there are.
     """
-    feats = ride_features(rides, dim_weather, small_weather)
+    feats = written_once(ride_features(rides, dim_weather, small_weather), "ride_features")
     cut = time_cut(feats, "started_at")
     train = feats.where(F.col("started_at") < literal(cut))
     test = feats.where(F.col("started_at") >= literal(cut))
@@ -111,19 +112,21 @@ def churn_examples(users: DataFrame, rides: DataFrame, memberships: DataFrame) -
                                F.upper("tipo_plan").alias("plan_type")).distinct()
     labelled = labelled.join(plans, (F.col("membership_id") == F.col("m_id")) &
                              (F.col("extracted_at") == F.col("m_at")), "left")
-    # Ride history up to each export: rides are summed per (rider, day) first.
+    # Ride history up to each export: rides are summed per (rider, day) first, and the
+    # exports take their place among the rider's days.
+    day = F.unix_date(F.col("extracted_at").cast("date"))
+    points = labelled.select("user_id", day.alias("day"), F.struct(*labelled.columns).alias("example"))
     daily = (rides.where(F.col("user_id").isNotNull())
-             .groupBy("user_id", F.col("started_at").cast("date").alias("day"))
+             .groupBy("user_id", F.unix_date(F.col("started_at").cast("date")).alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("ride_length_mins").alias("mins")))
-    exports = broadcast_if_small(order.select(F.col("extracted_at").alias("at")))
-    hist = (daily.join(exports, F.col("day") < F.col("at").cast("date"))
-            .groupBy(F.col("user_id").alias("h_user"), F.col("at"))
-            .agg(F.sum("n").alias("rides"), F.sum("mins").alias("mins"),
-                 F.max("day").alias("last_day"),
-                 F.sum(F.when(F.datediff(F.col("at").cast("date"), F.col("day")) <= 90, F.col("n"))
-                       .otherwise(0)).alias("rides_90d")))
-    out = labelled.join(hist, (F.col("user_id") == F.col("h_user"))
-                        & (F.col("extracted_at") == F.col("at")), "left")
+    days = Window.partitionBy("user_id").orderBy("day")
+    before, recent = days.rangeBetween(Window.unboundedPreceding, -1), days.rangeBetween(-90, -1)
+    out = (points.unionByName(daily, allowMissingColumns=True)
+           .select("example", F.sum("n").over(before).alias("rides"), F.sum("mins").over(before).alias("mins"),
+                   F.sum("n").over(recent).alias("rides_90d"),
+                   F.max(F.when(F.col("n") > 0, F.col("day"))).over(before).alias("last_day"))
+           .where("example is not null")
+           .select("example.*", "rides", "mins", "rides_90d", F.date_from_unix_date("last_day").alias("last_day")))
     export_day = F.col("extracted_at").cast("date")
     return out.select(
         "user_id", "extracted_at", "label",
@@ -141,7 +144,7 @@ def churn_examples(users: DataFrame, rides: DataFrame, memberships: DataFrame) -
 
 def churn_predictions(users: DataFrame, rides: DataFrame, memberships: DataFrame) -> DataFrame:
     """Fit on every export pair but the last; score the riders of the last pair."""
-    ex = churn_examples(users, rides, memberships)
+    ex = written_once(churn_examples(users, rides, memberships), "churn_examples")
     last = ex.agg(F.max("extracted_at")).first()[0]
     train = ex.where(F.col("extracted_at") < literal(last))
     test = ex.where(F.col("extracted_at") == literal(last))
@@ -199,7 +202,7 @@ def payment_examples(payments: DataFrame, rides: DataFrame, users: DataFrame) ->
 
 def payment_failure_predictions(payments: DataFrame, rides: DataFrame, users: DataFrame) -> DataFrame:
     """Fit on the earliest 80% of attempts by payment date; score the rest."""
-    ex = payment_examples(payments, rides, users)
+    ex = written_once(payment_examples(payments, rides, users), "payment_examples")
     cut = time_cut(ex.withColumn("t", F.col("payment_date").cast("timestamp_ntz")), "t")
     train = ex.where(F.col("payment_date") < literal(cut.date()))
     test = ex.where(F.col("payment_date") >= literal(cut.date()))

@@ -105,8 +105,9 @@ class StarSchema:
     # what reports read
     @cached_property
     def rides(self) -> DataFrame:
-        """Distinct rows of the ride fact."""
-        return self.fct_rides.distinct()
+        """Distinct rows of the ride fact, dealt out by ride so that later joins and
+        groups on the ride need no further shuffle."""
+        return self.fct_rides.repartition("ride_id").distinct()
 
     @cached_property
     def payments(self) -> DataFrame:

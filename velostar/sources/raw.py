@@ -113,6 +113,12 @@ class RawTables:
             return self.table(name)
         raise AttributeError(name)
 
+    def replaced(self, **frames: DataFrame) -> RawTables:
+        """The same tables with some of them given as DataFrames."""
+        other = RawTables(self.spark, self.raw_dir)
+        other._frames = {**self._frames, **frames}
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = read_raw(self.spark, self.raw_dir, name)

@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from velostar.session import work_dir
+
 SUCCESS_MARKER = "_SUCCESS"
 # Per-batch summary of tracked cursors, written after the batch commits.
 MARKS_FILE = "_marks.json"
@@ -164,18 +166,23 @@ class CommittedTable:
         scanning the table.  The maxima are read from the new batch alone.
         (Spark's ``observe`` would save that read, but a session that has
         used an observation can fail to serialize later ML tasks.)
+        A tracked append that turns out to hold no rows takes its batch back.
         """
         kind = "append" if self.exists() else "base"
         folder = self._write(df, kind, partition_by)
-        if track:
-            self._record_marks(folder, track)
+        if track and not self._record_marks(folder, track) and kind == "append":
+            fs, written = _fs(self.spark, folder)
+            fs.delete(written, True)
         return folder
 
-    def _record_marks(self, folder: str, track: tuple[str, ...]) -> None:
+    def _record_marks(self, folder: str, track: tuple[str, ...]) -> int:
+        """Write the batch's greatest values beside it; returns its number of rows."""
         from pyspark.sql import functions as F
-        row = self.spark.read.parquet(folder).agg(*[F.max(c).alias(c) for c in track]).first()
+        row = self.spark.read.parquet(folder).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in track]).first()
         _write_text(self.spark, f"{folder}/{MARKS_FILE}",
                     json.dumps({c: _encode(row[c]) for c in track}))
+        return row["_rows"]
 
     def greatest(self, column: str):
         """The greatest ``column`` over the table; None when empty or absent.
@@ -249,6 +256,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the shared work folder and read back, for results that
+    several later steps read: each reads its columns from files instead of
+    repeating the work."""
+    return publish_table(df.sparkSession, df, work_dir(df.sparkSession, job))
+
+
 def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a committed table replaced in full and read it back."""
     table = CommittedTable(spark, path)

@@ -1,13 +1,12 @@
 """First arrival of each key in a stream of deliveries.
 
 A delivery stream can carry the same record more than once: exact repeats,
-re-deliveries and case variants of the id.  The stream keeps, per key, the
-row with the least arrival stamp, as a stateful streaming aggregate
-(``min`` over a struct led by the arrival stamp), so the answer does not
-depend on how deliveries are cut into micro-batches.  Each micro-batch's
-updated keys are appended to a committed log table under the batch id, so
-a batch replayed after a restart is written once; the deduplicated table
-is the least arrival per key over that log.
+re-deliveries and case variants of the id.  Each micro-batch is reduced to
+the row with the least arrival stamp per key (``min`` over a struct led by
+the stamp) and appended to a committed log table under the batch id, so a
+batch replayed after a restart is written once.  The deduplicated table is
+the least arrival per key over that log, which does not depend on how
+deliveries are cut into micro-batches.  The stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -33,24 +32,29 @@ def read_deliveries(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, key: Column, arrival: Column,
+def keyed_arrivals(stream: DataFrame, key: Column, arrival: Column,
                    values: Mapping[str, Column]) -> DataFrame:
-    """Streaming aggregate: per key, the values of the row that arrived first."""
+    """Each delivered row as its key and a struct led by its arrival stamp."""
     row = F.struct(arrival.alias(ARRIVAL), *[v.alias(n) for n, v in values.items()])
-    return stream.groupBy(key.alias("key")).agg(F.min(row).alias("first"))
+    return stream.select(key.alias("key"), row.alias("first"))
+
+
+def first_per_key(rows: DataFrame) -> DataFrame:
+    """Per key, the row that arrived first."""
+    return rows.groupBy("key").agg(F.min("first").alias("first"))
 
 
 def log_sink(log: CommittedTable):
-    """A foreachBatch function appending each micro-batch once, by batch id."""
+    """A foreachBatch function appending each micro-batch's first arrivals once, by batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.append_once(batch, f"b{batch_id:012d}")
+        log.append_once(first_per_key(batch), f"b{batch_id:012d}")
     return write
 
 
-def run_until_caught_up(updates: DataFrame, log: CommittedTable, checkpoint: str,
+def run_until_caught_up(arrivals: DataFrame, log: CommittedTable, checkpoint: str,
                         name: str | None = None) -> StreamingQuery:
     """Run the stream over everything available now, then stop."""
-    writer = (updates.writeStream.outputMode("update")
+    writer = (arrivals.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(log_sink(log))
               .trigger(availableNow=True))
@@ -63,6 +67,5 @@ def run_until_caught_up(updates: DataFrame, log: CommittedTable, checkpoint: str
 
 def current_first_arrivals(log: DataFrame, columns: list[str]) -> DataFrame:
     """The deduplicated table: per key, the least arrival over every logged update."""
-    best = log.groupBy("key").agg(F.min("first").alias("first"))
-    return best.select(*[F.col(f"first.{c}").alias(c) for c in columns],
+    return first_per_key(log).select(*[F.col(f"first.{c}").alias(c) for c in columns],
                        F.col(f"first.{ARRIVAL}").alias(ARRIVAL))

@@ -22,7 +22,7 @@ from velostar.sources.tables import CommittedTable
 from velostar.streaming.arrivals import (
     ARRIVAL,
     current_first_arrivals,
-    first_arrivals,
+    keyed_arrivals,
     read_deliveries,
     run_until_caught_up,
 )
@@ -51,9 +51,9 @@ def dedup_rides(spark: SparkSession, source: str, folders: StreamFolders,
     """Stream ride deliveries from ``source`` and return the first arrival per ride id."""
     stream = read_deliveries(spark, source, raw_schema("rides"), files_per_trigger)
     cleaned = ride_columns()
-    updates = first_arrivals(stream, cleaned["ride_id"], F.col("loaded_at"), cleaned)
+    arrivals = keyed_arrivals(stream, cleaned["ride_id"], F.col("loaded_at"), cleaned)
     log = folders.log(spark)
-    run_until_caught_up(updates, log, folders.checkpoint)
+    run_until_caught_up(arrivals, log, folders.checkpoint)
     return current_first_arrivals(log.read(), STG_RIDES_COLUMNS)
 
 
@@ -67,9 +67,9 @@ def dedup_payments(spark: SparkSession, source: str, folders: StreamFolders,
         "payment_date": as_date("fecha_pago"),
         "amount_usd": amount("importe_usd"),
     }
-    updates = first_arrivals(stream, values["payment_id"], F.col("loaded_at"), values)
+    arrivals = keyed_arrivals(stream, values["payment_id"], F.col("loaded_at"), values)
     log = folders.log(spark)
-    run_until_caught_up(updates, log, folders.checkpoint)
+    run_until_caught_up(arrivals, log, folders.checkpoint)
     return current_first_arrivals(log.read(), PAYMENT_FIELDS)
 
 
