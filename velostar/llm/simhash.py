@@ -33,6 +33,8 @@ SHARD_SIZE = 1000
 # Fingerprints sampled to choose vantage points; bounds what the driver sees.
 SAMPLE = 20_000
 LANES = 64
+# Leaves are numbered by their path modulo this prime; two that share a number are searched together.
+LEAVES = (1 << 61) - 1
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -160,7 +162,7 @@ def _links_of(prints: DataFrame, bits: int) -> DataFrame:
             for side, half in enumerate((points & _LOW, points >> np.uint64(32))):
                 for leaf, at in route(trees[side], half, np.arange(len(points)), slack):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), 2 * leaf + side)), pa.array(points[at].view(np.int64))],
+                        [pa.array(np.full(len(at), (2 * leaf + side) % LEAVES)), pa.array(points[at].view(np.int64))],
                         names=["shard", "print"])
 
     def linked(table):
