@@ -78,6 +78,18 @@ def test_shards_have_gapless_slots_and_keep_equal_texts_together(docs, nothing):
     assert shards.balanced_shards(nothing, 4).count() == 0
 
 
+@pytest.mark.parametrize("copies", [60, 300])
+def test_a_large_group_of_equal_texts_leaves_the_other_shards_even(spark, copies):
+    # Made-up texts, all of the same length.
+    texts = [f"text {i:05d}" for i in range(600)] + ["equal text"] * copies
+    got = shards.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 20).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    group = got[got.doc_id >= 600]["shard"].unique()
+    assert len(group) == 1 and sorted(sizes.index) == list(range(20))
+    others = sizes.drop(group[0])
+    assert others.max() < 1.2 * others.mean()
+
+
 def test_sketches_estimate_containment_and_merge(docs):
     long, part = " ".join(f"w{i}" for i in range(4000)), " ".join(f"w{i}" for i in range(400))
     a, b = (sketches.text_sketch(F.lit(t)) for t in (long, part))

@@ -5,7 +5,8 @@ fixed number of *cells*; equal texts always share a cell, so a cell is an
 atomic group.  The smallest shard capacity that fits the ordered cells into
 the wanted number of shards is found by binary search, each capacity being
 checked by filling shards greedily from the left; the cuts of the smallest
-feasible capacity are the shard bounds.
+feasible capacity are the shard bounds.  A cell larger than the mean shard would
+raise that capacity for all, so it gets a shard of its own beforehand.
 
 Only the cell sizes (``CELLS`` numbers, whatever the size of the corpus)
 reach the driver.  Rows are numbered inside a shard by dealing them over
@@ -56,6 +57,18 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return _filled(ends, low, shards)
 
 
+def own_shards(sizes: list[int], shards: int) -> list[int]:
+    """The cells that need a shard of their own: each is larger than the mean shard of
+    the cells that are no larger than it."""
+    left, own = sum(sizes), []
+    for cell in sorted(range(len(sizes)), key=lambda c: -sizes[c]):
+        if sizes[cell] * (shards - len(own)) <= left:
+            break
+        own.append(cell)
+        left -= sizes[cell]
+    return own
+
+
 def balanced_shards(docs: DataFrame, shards: int, id_column: str = "doc_id",
                     text_column: str = "text", cells: int = CELLS) -> DataFrame:
     """One row per document: (id, ``size``, ``text_crc32``, ``shard``, ``slot``).
@@ -63,8 +76,9 @@ def balanced_shards(docs: DataFrame, shards: int, id_column: str = "doc_id",
     ``size`` is the UTF-8 length of the text plus a fixed overhead; slots run
     gapless from 0 within a shard.  A missing text counts as empty.  Repeated
     rows and rows without an id each get their own slot.  A group of equal
-    texts larger than the mean shard gets a shard of its own, which is then
-    the largest.  Other columns are ignored; an empty table gives no rows.
+    texts larger than the mean shard gets a shard of its own, numbered before
+    the others, which share the rest evenly.  Other columns are ignored; an
+    empty table gives no rows.
     """
     text = text_or_empty(text_column)
     rows = saved(docs.select(
@@ -75,8 +89,13 @@ def balanced_shards(docs: DataFrame, shards: int, id_column: str = "doc_id",
     sizes = [0] * cells
     for cell, size in rows.groupBy("cell").agg(F.sum("size")).toLocalIterator():
         sizes[cell] = size
-    cuts = minimax_cuts(sizes, shards)
-    shard = sum((F.when(F.col("cell") >= cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
+    own = own_shards(sizes, shards)
+    for cell in own:
+        sizes[cell] = 0
+    cuts = minimax_cuts(sizes, shards - len(own))
+    shard = sum((F.when(F.col("cell") >= cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(len(own)))
+    for number, cell in enumerate(own):
+        shard = F.when(F.col("cell") == cell, number).otherwise(shard)
     placed = rows.withColumn("shard", shard.cast("int"))
     # One row per shard and lane: bounded by shards * SLOT_LANES, however large the corpus.
     lanes = placed.groupBy("shard", "lane").agg(F.count(F.lit(1)).alias("n"))
