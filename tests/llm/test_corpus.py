@@ -133,6 +133,34 @@ def test_repeated_strings_go_everywhere(docs, nothing, threshold):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_filters_judge_each_row_whatever_its_id(spark):
+    # Made-up texts: "zogg" is toxic; ids are missing, shared by different texts, or repeated with their row.
+    draw = random.Random(5)
+    plain = [" ".join("".join(draw.choices("abdeinorst", k=6)) for _ in range(40)) for _ in range(12)]
+    shared = " ".join("".join(draw.choices("abdeinorst", k=6)) for _ in range(30))
+    ids = [None, None, None, None, 7, 7, 7, 8, 8, 9, 10, 11]
+
+    def table(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+
+    def texts(df):
+        return sorted(r.text for r in df.collect())
+
+    rows = list(zip(ids, plain))
+    copies = [*rows, rows[0], rows[4], (None, plain[5]), (3, plain[9])]
+    assert texts(exact.drop_exact_duplicates(table(copies))) == sorted(plain)
+    assert texts(simhash.drop_near_duplicates(table(copies))) == sorted(plain)
+    model = toxicity.fit(["zogg river"] * 40 + ["green river"] * 120, [1] * 40 + [0] * 120)
+    toxic = [(None, "zogg zogg"), (7, "zogg")]
+    assert texts(toxicity.drop_toxic(table([*rows, *toxic]), model)) == sorted(plain)
+
+    # A capital of its own before the shared passage keeps each text's end from being repeated with it.
+    passages = [(i, f"{t}{chr(65 + n)}{shared}") for n, (i, t) in enumerate(rows)]
+    got = texts(repeats.drop_repeats(table([*passages, passages[0], passages[4], (None, "short"), (None, "short")]), 100))
+    assert len(got) == len(plain) + 2 and sum(shared in t for t in got) == 1
+    assert all(sum(t in g for g in got) == 1 for t in plain)
+
+
 def test_simhash_groups_match_all_pairs(docs, nothing):
     prints = {r.doc_id: r for r in simhash.near_duplicates(docs).collect() if r.doc_id is not None}
     ids = sorted(prints)

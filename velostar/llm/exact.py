@@ -75,12 +75,13 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``docs`` without the copies :func:`exact_duplicates` finds; columns stay as they are.
 
-    Rows repeated under one id leave one row.
+    One row stays of each text, also where ids are missing or shared by different texts.
     """
     found = exact_duplicates(docs, id_column, text_column)
-    keep = (found.where("kept").groupBy(F.col(id_column).alias("_keep_id"))
+    keep = (found.where("kept").groupBy(F.col(id_column).alias("_keep_id"), F.col("digest").alias("_keep_digest"))
             .agg(F.count(F.lit(1)).alias("_rows")))
-    kept = docs.join(keep, F.col(id_column).eqNullSafe(F.col("_keep_id")))
-    if keep.where("_rows > 1").isEmpty():
-        return kept.select(*docs.columns)
-    return kept.dropDuplicates([id_column]).select(*docs.columns)
+    rows = docs.withColumn("_digest", F.sha2(normalised(text_column), 256))
+    if not keep.where("_rows > 1").isEmpty():
+        rows = rows.dropDuplicates([id_column, "_digest"])
+    same = F.col(id_column).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
+    return rows.join(keep, same).select(*docs.columns)

@@ -177,12 +177,18 @@ def drop_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str = "
 
     Characters of which a cut leaves only some bytes go with it; documents of
     which nothing is left are dropped, those that were empty before stay.
+    Each row is cut by its own text, whatever its id.
     """
-    cut = (without_repeats(docs, threshold, id_column, text_column, spare_one=True).where(F.size("removed") > 0)
-           .groupBy(F.col(id_column).alias("_cut_id")).agg(F.first("kept").alias("_kept")))
+    rows = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    long = F.coalesce(F.octet_length(text_column), F.lit(0)) >= threshold
+    if not rows.where(long).groupBy("_row").count().where("count > 1").isEmpty():
+        # All of a repeated row's passages occur in the row before it, so nothing of it would be left.
+        rows = rows.where(long).dropDuplicates([id_column, text_column]).union(rows.where(~long))
+    cut = (without_repeats(rows, threshold, "_row", text_column, spare_one=True).where(F.size("removed") > 0)
+           .groupBy(F.col("_row").alias("_cut_row")).agg(F.first("kept").alias("_kept")))
     text = F.col("_kept").cast("string")
     whole = F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
-    joined = docs.join(cut, F.col(id_column).eqNullSafe(F.col("_cut_id")), "left")
+    joined = rows.join(cut, F.col("_row") == F.col("_cut_row"), "left")
     return (joined.where("_kept is null or octet_length(_kept) > 0")
             .withColumn(text_column, F.when(F.col("_kept").isNull(), F.col(text_column)).otherwise(whole))
             .select(*docs.columns))

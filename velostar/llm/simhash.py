@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import saved, slices
+from velostar.llm.common import saved, slices, text_or_empty
 from velostar.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -127,25 +127,34 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
     Repeated rows each get a row; rows without an id join groups but never
     name them.  Other columns are ignored; an empty table gives no rows.
     """
+    return _grouped(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary")),
+                    "id long", words, bits).select(
+        F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id")
+
+
+def _grouped(texts: DataFrame, carried: str, words: int, bits: int) -> DataFrame:
+    """The ``carried`` columns of ``texts`` (``id`` among them; the text comes last) with each
+    text's ``print``, its ``component`` and the least id in there, ``component_id``."""
+    names = [column.split()[0] for column in carried.split(", ")]
+
     def hashed(batches):
         for batch in batches:
             for part in slices(batch):
-                prints = np.array([fingerprint(t or b"", words) for t in part.column(1).to_pylist()], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(prints.view(np.int64))],
-                                                 names=["id", "print"])
+                *columns, text = part.columns
+                prints = np.array([fingerprint(t or b"", words) for t in text.to_pylist()], np.uint64)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(prints.view(np.int64))], names=[*names, "print"])
 
-    rows = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary"))
-                 .mapInArrow(hashed, "id long, print long")
+    rows = saved(texts.mapInArrow(hashed, f"{carried}, print long")
                  .withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES))))
     per_lane = rows.groupBy("print", "lane").agg(F.min("id").alias("id"))
     prints = saved(per_lane.groupBy("print").agg(F.min("id").alias("id")))
     found = prints.join(connected_components(_links_of(prints, bits)).withColumnRenamed("node", "print"),
                         "print", "left").withColumn("component", F.coalesce("component", "print"))
     least = found.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = found.select("print", "component").join(least, "component").select("print", "component_id")
+    named = found.select("print", "component").join(least, "component").select("print", "component", "component_id")
     # A hot fingerprint meets its documents lane by lane, not in one task.
     return (rows.join(per_lane.select("print", "lane").join(named, "print"), ["print", "lane"])
-            .select(F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id"))
+            .select(*names, "print", "component", "component_id"))
 
 
 def _links_of(prints: DataFrame, bits: int) -> DataFrame:
@@ -176,9 +185,18 @@ def _links_of(prints: DataFrame, bits: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the least id."""
-    found = near_duplicates(docs, words, bits, id_column, text_column)
-    keep = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_keep_id"))
-    repeated = keep.groupBy("_keep_id").count().where("count > 1").isEmpty()
-    kept = docs.join(keep.distinct(), F.col(id_column).eqNullSafe(F.col("_keep_id"))).select(*docs.columns)
-    return kept if repeated else kept.dropDuplicates([id_column])
+    """``docs`` with one document of each near-duplicate group: the one with the least id.
+
+    Of several texts under that id, or without any id in the group, one stays.
+    """
+    digest = F.unhex(F.md5(text_or_empty(text_column).cast("binary")))
+    found = _grouped(docs.select(F.col(id_column).cast("long").alias("id"), digest.alias("digest"),
+                                 F.col(text_column).cast("binary")), "id long, digest binary", words, bits)
+    first = saved(found.where(F.col("id").eqNullSafe(F.col("component_id")))
+                  .groupBy("component", "id", "digest").agg(F.count(F.lit(1)).alias("rows")))
+    keep = first.groupBy("component", F.col("id").alias("_keep_id")).agg(F.min("digest").alias("_keep_digest"))
+    rows = docs.withColumn("_digest", digest)
+    if not first.where("rows > 1").isEmpty():
+        rows = rows.dropDuplicates([id_column, "_digest"])
+    same = F.col(id_column).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
+    return rows.join(keep.drop("component"), same).select(*docs.columns)

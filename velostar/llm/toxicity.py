@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -149,6 +150,27 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     return fit(texts, toxic)
 
 
+def _chances(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to the chances that they are toxic, which remembers words."""
+    known = {}
+
+    def of(texts):
+        sums = []
+        for text in texts.to_pylist():
+            total = model.bias
+            for word in words_of(text):
+                value = known.get(word)
+                if value is None:
+                    if len(known) >= REMEMBERED_WORDS:
+                        known.clear()
+                    value = known[word] = model.word_score(word)
+                total += value
+            sums.append(total)
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))
+
+    return of
+
+
 def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """One row per document: (id, ``score``), the chance that the whole text is toxic.
@@ -159,22 +181,10 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
-        known, model = {}, shared.value
+        chances = _chances(shared.value)
         for batch in batches:
             for part in slices(batch):
-                sums = []
-                for text in part.column(1).to_pylist():
-                    total = model.bias
-                    for word in words_of(text):
-                        value = known.get(word)
-                        if value is None:
-                            if len(known) >= REMEMBERED_WORDS:
-                                known.clear()
-                            value = known[word] = model.word_score(word)
-                        total += value
-                    sums.append(total)
-                chance = 1 / (1 + np.exp(-np.clip(np.array(sums), -30, 30)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(chance)], names=[id_column, "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), chances(part.column(1))], names=[id_column, "score"])
 
     return docs.select(F.col(id_column).cast("long"), text_or_empty(text_column).alias("text")).mapInArrow(
         scored, f"`{id_column}` long, score double")
@@ -182,7 +192,17 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
-    """``docs`` without the texts that score ``threshold`` or more; columns stay as they are."""
-    rejected = score(docs, model, id_column, text_column).where(F.col("score") >= threshold).select(
-        F.col(id_column).alias("_toxic_id")).distinct()
-    return docs.join(rejected, F.col(id_column).eqNullSafe(F.col("_toxic_id")), "left_anti")
+    """``docs`` without the texts that score ``threshold`` or more; columns stay as they are.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chances = _chances(shared.value)
+        for texts in batches:
+            parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]))
+            yield pa.concat_arrays([pa.array([], pa.float64()), *(chances(part.column(0)) for part in parts)])
+
+    return docs.where(chance(text_or_empty(text_column)) < threshold)
