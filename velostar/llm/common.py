@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from velostar.session import shared_root
 
 
+def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    return read_table(spark, sf_dir, "documents")
 
 
 def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    return read_table(spark, sf_dir, "labels")
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -1,6 +1,6 @@
-"""Runnable corpus jobs: ``job(spark, folder) -> DataFrame`` over ``documents.parquet``.
+"""Runnable corpus jobs: ``job(spark, folder) -> DataFrame`` over ``documents.parquet`` or ``embeddings.parquet``.
 
-Each job applies one operator to every whole document.
+Each job applies one operator to every whole document or vector.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import bpe, mixing, packing, quality, repeats, simhash, toxicity
-from velostar.llm.common import read_documents, read_labels
+from velostar.llm import bpe, mixing, packing, quality, repeats, simhash, toxicity, whitening
+from velostar.llm.common import read_documents, read_labels, read_table
 from velostar.llm.exact import exact_duplicates
+from velostar.llm.near_vectors import near_duplicate_vectors
+from velostar.llm.ranking import rank_documents
 from velostar.llm.shards import balanced_shards
 
 SHARDS = 40
@@ -90,3 +92,23 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, sf_dir), _held_out(5, 1)
     return mixing.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The uncorrelated components of every embedding, one row per component."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    model = whitening.fit(vectors)
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which embeddings of one label are nearly equal, and the one of each group that stays."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return rank_documents(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
