@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from velostar.llm.common import saved, slices
 from velostar.operators.graph import connected_components
+from velostar.operators.relational import broadcast_if_small
 from velostar.sources.tables import written_once
 
 SIMILARITY = 0.98
@@ -235,12 +236,12 @@ def _partners_of(distinct: DataFrame, similarity: float, recall: float) -> DataF
 
     visits = vectors.mapInArrow(dealt, ", ".join(f"{n} {t}" for n, t in types.items()) + ", cell long, stored boolean")
     # Cells with more vectors than one comparison takes are cut into blocks on both sides.
-    large = (visits.groupBy("label", "cell").agg(F.count_if("stored").alias("held"), F.count_if(~F.col("stored")).alias("asked"))
+    large = saved(visits.groupBy("label", "cell").agg(F.count_if("stored").alias("held"), F.count_if(~F.col("stored")).alias("asked"))
              .where((F.col("held") > STORED) | (F.col("asked") > SEARCHING))
              .select("label", "cell", F.ceil(F.col("held") / STORED).alias("blocks"),
                      F.ceil(F.col("asked") / SEARCHING).alias("parts")))
     blocks, parts = (F.greatest(F.coalesce(c, F.lit(1)), F.lit(1)) for c in ("blocks", "parts"))
-    spread = visits.join(large, ["label", "cell"], "left").select(
+    spread = visits.join(broadcast_if_small(large), ["label", "cell"], "left").select(
         "*", F.pmod(F.xxhash64("node"), F.when(F.col("stored"), blocks).otherwise(parts)).alias("mine"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("stored"), parts).otherwise(blocks) - 1)).alias("other"))
     groups = spread.withColumns({
@@ -255,8 +256,9 @@ def _partners_of(distinct: DataFrame, similarity: float, recall: float) -> DataF
         found = np.array(found, np.int64).reshape(-1, 3)
         return pa.table({"node": found[:, 0], "links": found[:, 1], "root": found[:, 2]})
 
+    # Dealt out by block, as the join may have put all blocks of a cell together.
     return saved(groups.select("label", "cell", "block", "part", "stored", "node", "copies", "vector")
-                 .groupBy("label", "cell", "block", "part").applyInArrow(matched, "node long, links long, root long"))
+                 .repartition("label", "cell", "block", "part").groupBy("label", "cell", "block", "part").applyInArrow(matched, "node long, links long, root long"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
