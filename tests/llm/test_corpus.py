@@ -161,6 +161,22 @@ def test_filters_judge_each_row_whatever_its_id(spark):
     assert all(sum(t in g for g in got) == 1 for t in plain)
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    names = ["_digest", "_row", "_kept", "_keep_id", "_keep_digest", "_rows", "_cut_row", "row", "id", "key", "digest",
+             "kept", "rows", "keep_id", "component", "Text_", "chance"]
+    shared = "a passage that two of the texts have in common "
+    texts = ["first of all " * 3 + shared, "second to none " * 4 + shared, "third in line", "third in line", None]
+    table = spark.createDataFrame([(i, t, *[f"{n} {i}" for n in names]) for i, t in enumerate(texts)],
+                                  ", ".join(["doc_id long", "text string", *[f"`{n}` string" for n in names]]))
+    model = toxicity.fit(["zogg river"] * 40 + ["green river"] * 120, [1] * 40 + [0] * 120)
+    filters = [exact.drop_exact_duplicates, simhash.drop_near_duplicates, lambda d: repeats.drop_repeats(d, 30),
+               lambda d: toxicity.drop_toxic(d, model)]
+    for keep in filters:
+        got = keep(table)
+        assert got.columns == table.columns and got.count() >= 4
+        assert all(r[n] == f"{n} {r.doc_id}" for r in got.collect() for n in names)
+
+
 def test_simhash_groups_match_all_pairs(docs, nothing):
     prints = {r.doc_id: r for r in simhash.near_duplicates(docs).collect() if r.doc_id is not None}
     ids = sorted(prints)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def giving_back(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``step`` over Arrow batches, after which the task returns freed memory to the system.
+
+    Python workers are reused, so what the allocators keep would be missing in later stages.
+    """
+    def run(batches):
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+    return run
+
+
 def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20):
     """Cut an Arrow batch into runs of rows of about ``most_bytes``, so that what a
     task derives from its rows stays small even when texts are long."""

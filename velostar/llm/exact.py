@@ -78,10 +78,11 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
     One row stays of each text, also where ids are missing or shared by different texts.
     """
     found = exact_duplicates(docs, id_column, text_column)
-    keep = (found.where("kept").groupBy(F.col(id_column).alias("_keep_id"), F.col("digest").alias("_keep_digest"))
-            .agg(F.count(F.lit(1)).alias("_rows")))
-    rows = docs.withColumn("_digest", F.sha2(normalised(text_column), 256))
-    if not keep.where("_rows > 1").isEmpty():
-        rows = rows.dropDuplicates([id_column, "_digest"])
-    same = F.col(id_column).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
-    return rows.join(keep, same).select(*docs.columns)
+    keep = (found.where("kept").groupBy(F.col(id_column).alias("keep_id"), F.col("digest").alias("keep_digest"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
+                       F.sha2(normalised(text_column), 256).alias("digest"))
+    if not keep.where("rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["id", "digest"])
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("keep_digest"))
+    return rows.join(keep, same).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm.bpe import LibraryEncoder, encoder
-from velostar.llm.common import slices, text_or_empty
+from velostar.llm.common import giving_back, slices, text_or_empty
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -119,6 +119,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACIT
     text = text_or_empty(text_column)
     groups = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // group_bytes
     columns = f"`{id_column}` long, piece int, start long, length long, ids binary"
-    cut = docs.select(F.col(id_column).cast("long"), text.alias("text")).mapInArrow(pieces, columns)
+    cut = docs.select(F.col(id_column).cast("long"), text.alias("text")).mapInArrow(giving_back(pieces), columns)
     return (cut.withColumn("group", F.pmod(F.xxhash64(id_column, "piece"), F.lit(groups)))
             .groupBy("group").applyInArrow(pack, f"{columns}, sequence_id long, offset long"))

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.llm.common import saved, slices
-from velostar.llm.windows import PIECE_BYTES, Hashes, runs
+from velostar.llm.common import giving_back, saved, slices
+from velostar.llm.windows import PIECE_BYTES, Hashes, Powers, runs
 
 THRESHOLD = 400
 _ITEM = "key long, start long, count long, digit long, rest long, rest2 long, copies int"
@@ -101,15 +101,17 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
     by_key = texts.repartition("key")
 
     def scan(batches):
+        powers = Powers()
         for batch in batches:
             for held in _pieces(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1)), threshold):
-                found = runs([text for _, _, text in held], threshold, reach)
+                found = runs([text for _, _, text in held], threshold, reach, powers)
                 keys, at = (np.array([h[i] for h in held], np.int64)[found["piece"]] for i in (0, 1))
                 if len(keys):
                     yield _items(keys, found["start"] + at, found["count"],
                                  found["anchor"], found["content"], found["content2"])
 
     def single_windows(batches):
+        powers = Powers()
         for batch in batches:
             for part in slices(batch, PIECE_BYTES):
                 stretches = [(key, s["start"], s["count"], text[s["start"]:s["start"] + s["count"] + threshold - 1])
@@ -122,18 +124,18 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
                     within = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
                     ends = np.cumsum([len(p) for p in parts])
                     at = np.r_[0, ends[:-1]][which] + within
-                    first, second = (Hashes(data, seed).of(at, threshold).view(np.int64) for seed in (1, 2))
+                    first, second = (Hashes(data, seed, powers).of(at, threshold).view(np.int64) for seed in (1, 2))
                     yield _items(np.array(keys, np.int64)[which], np.array(starts, np.int64)[which] + within,
                                  np.ones(len(at), np.int64), first, second, second)
 
     placed, repeated, opened = _sorted(texts.where(F.octet_length("text") >= threshold)
-                                       .select("key", "text").mapInArrow(scan, _ITEM), spare_one)
+                                       .select("key", "text").mapInArrow(giving_back(scan), _ITEM), spare_one)
     decided = saved(placed.select("key", "start", "count", repeated.alias("repeated"), opened.alias("opened"))
                     .where("repeated or opened"))
     open_runs = decided.where("opened").groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     # The id goes along unused, so that this join and the last one share one shuffle of the texts.
     windows, repeated, _ = _sorted(by_key.join(open_runs, "key").select("id", "key", "text", "runs")
-                                   .mapInArrow(single_windows, _ITEM), spare_one)
+                                   .mapInArrow(giving_back(single_windows), _ITEM), spare_one)
     spans = (decided.where("repeated").select("key", "start", "count")
              .union(windows.where(repeated).select("key", "start", "count"))
              .groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
@@ -157,7 +159,7 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str
                     names=[id_column, "n_bytes", "kept", "removed"])
 
     return by_key.join(spans, "key", "left").select("id", "text", "runs").mapInArrow(
-        cut, f"`{id_column}` long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
+        giving_back(cut), f"`{id_column}` long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
 
 
 def _merged(found: pa.StructArray, threshold: int) -> list[tuple[int, int]]:
@@ -179,16 +181,16 @@ def drop_repeats(docs: DataFrame, threshold: int = THRESHOLD, id_column: str = "
     which nothing is left are dropped, those that were empty before stay.
     Each row is cut by its own text, whatever its id.
     """
-    rows = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    long = F.coalesce(F.octet_length(text_column), F.lit(0)) >= threshold
-    if not rows.where(long).groupBy("_row").count().where("count > 1").isEmpty():
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                       F.xxhash64(id_column, text_column).alias("key"))
+    long = F.coalesce(F.octet_length("text"), F.lit(0)) >= threshold
+    if not rows.where(long).groupBy("key").count().where("count > 1").isEmpty():
         # All of a repeated row's passages occur in the row before it, so nothing of it would be left.
-        rows = rows.where(long).dropDuplicates([id_column, text_column]).union(rows.where(~long))
-    cut = (without_repeats(rows, threshold, "_row", text_column, spare_one=True).where(F.size("removed") > 0)
-           .groupBy(F.col("_row").alias("_cut_row")).agg(F.first("kept").alias("_kept")))
-    text = F.col("_kept").cast("string")
+        rows = rows.where(long).dropDuplicates(["id", "text"]).union(rows.where(~long))
+    cut = (without_repeats(rows.select("key", "text"), threshold, "key", "text", spare_one=True)
+           .where(F.size("removed") > 0).groupBy(F.col("key").alias("cut_key")).agg(F.first("kept").alias("kept")))
+    text = F.col("kept").cast("string")
     whole = F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
-    joined = rows.join(cut, F.col("_row") == F.col("_cut_row"), "left")
-    return (joined.where("_kept is null or octet_length(_kept) > 0")
-            .withColumn(text_column, F.when(F.col("_kept").isNull(), F.col(text_column)).otherwise(whole))
-            .select(*docs.columns))
+    shortened = F.when(F.col("kept").isNull(), F.col("row")[text_column]).otherwise(whole)
+    return (rows.join(cut, F.col("key") == F.col("cut_key"), "left").where("kept is null or octet_length(kept) > 0")
+            .select(*[(shortened if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns]))

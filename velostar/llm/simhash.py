@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import saved, slices, text_or_empty
+from velostar.llm.common import giving_back, saved, slices, text_or_empty
 from velostar.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -144,7 +144,7 @@ def _grouped(texts: DataFrame, carried: str, words: int, bits: int) -> DataFrame
                 prints = np.array([fingerprint(t or b"", words) for t in text.to_pylist()], np.uint64)
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(prints.view(np.int64))], names=[*names, "print"])
 
-    rows = saved(texts.mapInArrow(hashed, f"{carried}, print long")
+    rows = saved(texts.mapInArrow(giving_back(hashed), f"{carried}, print long")
                  .withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES))))
     per_lane = rows.groupBy("print", "lane").agg(F.min("id").alias("id"))
     prints = saved(per_lane.groupBy("print").agg(F.min("id").alias("id")))
@@ -194,9 +194,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int
                                  F.col(text_column).cast("binary")), "id long, digest binary", words, bits)
     first = saved(found.where(F.col("id").eqNullSafe(F.col("component_id")))
                   .groupBy("component", "id", "digest").agg(F.count(F.lit(1)).alias("rows")))
-    keep = first.groupBy("component", F.col("id").alias("_keep_id")).agg(F.min("digest").alias("_keep_digest"))
-    rows = docs.withColumn("_digest", digest)
+    keep = first.groupBy("component", F.col("id").alias("keep_id")).agg(F.min("digest").alias("keep_digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), digest.alias("digest"))
     if not first.where("rows > 1").isEmpty():
-        rows = rows.dropDuplicates([id_column, "_digest"])
-    same = F.col(id_column).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
-    return rows.join(keep.drop("component"), same).select(*docs.columns)
+        rows = rows.dropDuplicates(["id", "digest"])
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("keep_digest"))
+    return rows.join(keep.drop("component"), same).select("row.*")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import slices, text_or_empty
+from velostar.llm.common import giving_back, slices, text_or_empty
 
 # Labelled rows used for training at most.
 TRAIN_ROWS = 8_000
@@ -187,7 +187,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([part.column(0), chances(part.column(1))], names=[id_column, "score"])
 
     return docs.select(F.col(id_column).cast("long"), text_or_empty(text_column).alias("text")).mapInArrow(
-        scored, f"`{id_column}` long, score double")
+        giving_back(scored), f"`{id_column}` long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, id_column: str = "doc_id",
@@ -198,11 +198,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, id
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scored(batches):
         chances = _chances(shared.value)
         for texts in batches:
             parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]))
             yield pa.concat_arrays([pa.array([], pa.float64()), *(chances(part.column(0)) for part in parts)])
 
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return giving_back(scored)(batches)
+
     return docs.where(chance(text_or_empty(text_column)) < threshold)

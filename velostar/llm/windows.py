@@ -9,8 +9,6 @@ window starts that do.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 PIECE_BYTES = 1 << 20
@@ -18,23 +16,33 @@ _PLACE = np.uint64((1 << 22) - 1)
 _U = np.uint64
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    up, down = np.full(count, base, _U), np.full(count, pow(base, -1, 1 << 64), _U)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=_U), np.cumprod(down, dtype=_U)
+class Powers:
+    """Powers of odd bases and of their inverses, modulo 2**64.
+
+    A task keeps one for all its hashes and drops it at its end, as reused
+    Python workers would hold on to the tables.
+    """
+
+    def __init__(self):
+        self._tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def of(self, base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if base not in self._tables or len(self._tables[base][0]) < count:
+            up, down = np.full(count, base, _U), np.full(count, pow(base, -1, 1 << 64), _U)
+            up[0] = down[0] = 1
+            self._tables[base] = np.cumprod(up, dtype=_U), np.cumprod(down, dtype=_U)
+        return self._tables[base]
 
 
 class Hashes:
     """Hashes of any stretch of ``data``, from sums over its beginning."""
 
-    def __init__(self, data: np.ndarray, seed: int):
+    def __init__(self, data: np.ndarray, seed: int, powers: Powers):
         draw = np.random.default_rng(seed)
         values = draw.integers(0, 1 << 64, 256, dtype=_U)
         base = int(draw.integers(0, 1 << 62)) * 4 + 3
         size = 1 << max(20, len(data).bit_length())
-        up, self.down = _powers(base, size)
+        up, self.down = powers.of(base, size)
         self.sums = np.zeros(len(data) + 1, _U)
         np.cumsum(values[data] * up[:len(data)], out=self.sums[1:])
 
@@ -54,7 +62,7 @@ class Hashes:
         return h
 
 
-def runs(pieces: list[bytes], threshold: int, reach: int) -> dict[str, np.ndarray]:
+def runs(pieces: list[bytes], threshold: int, reach: int, powers: Powers) -> dict[str, np.ndarray]:
     """The runs of all windows of ``threshold`` bytes inside the ``pieces``:
     piece, start, count (of window starts), anchor and the run's whole content (two hashes)."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -63,7 +71,7 @@ def runs(pieces: list[bytes], threshold: int, reach: int) -> dict[str, np.ndarra
     if len(data) < threshold:
         none = np.zeros(0, np.int64)
         return dict.fromkeys(("piece", "start", "count", "anchor", "content", "content2"), none)
-    first, second = Hashes(data, 1), Hashes(data, 2)
+    first, second = Hashes(data, 1, powers), Hashes(data, 2, powers)
     hashes = first.all_of(block)
     least, span = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=_U), 1
     while 2 * span <= reach:
