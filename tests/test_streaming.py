@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.builders import payment, raw_frame, ride
 from velostar.streaming import jobs
 from velostar.streaming.arrivals import log_sink
@@ -56,6 +58,19 @@ def test_one_batch_holding_several_deliveries_still_keeps_the_first(spark, scrat
     assert sorted((r.window_start.hour, r.rides) for r in counts) == [(8, 1), (9, 1)]
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_of_rows_that_tie_the_greatest_is_the_first_arrival(spark, scratch, batches):
+    at = "2022-01-02 03:00:00"
+    tied = [ride("A1", "2022-01-01 08:00:00", at, user_id="u3", start_station_id=None),
+            ride("a1", "2022-01-01 08:00:00", at, user_id="u3", start_station_id=4),
+            ride("A1", "2022-01-01 08:00:00", at, user_id=None, start_station_id=9),
+            ride("A1", "2022-01-01 08:00:00", "2022-01-03 03:00:00", user_id="u9")]
+    for n in range(batches):
+        land(spark, f"{scratch}/landing", tied[n::batches], n)
+    got = jobs.dedup_rides(spark, f"{scratch}/landing/*", jobs.StreamFolders(f"{scratch}/s"), files_per_trigger=1).collect()
+    assert [(r.user_id, r.start_station_id) for r in got] == [("U3", 4)]
+
+
 def test_replayed_micro_batch_is_written_once(spark, scratch):
     log = CommittedTable(spark, f"{scratch}/log")
     sink = log_sink(log)

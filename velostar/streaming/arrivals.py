@@ -2,10 +2,11 @@
 
 A delivery stream can carry the same record more than once: exact repeats,
 re-deliveries and case variants of the id.  Each micro-batch is reduced to
-the row with the least arrival stamp per key (``min`` over a struct led by
-the stamp) and appended to a committed log table under the batch id, so a
+the row with the least arrival stamp per key; of rows that tie, the greatest
+counts, compared column by column.  Both are one ``max`` over a struct led
+by the negated stamp.  That row is appended to a committed log table under the batch id, so a
 batch replayed after a restart is written once.  The deduplicated table is
-the least arrival per key over that log, which does not depend on how
+the first arrival per key over that log, which does not depend on how
 deliveries are cut into micro-batches.  The stream itself keeps no state.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from velostar.functions.clean import epoch_micros
 from velostar.sources.tables import CommittedTable
 
 ARRIVAL = "first_loaded_at"
@@ -34,14 +36,14 @@ def read_deliveries(spark: SparkSession, path: str, schema: StructType,
 
 def keyed_arrivals(stream: DataFrame, key: Column, arrival: Column,
                    values: Mapping[str, Column]) -> DataFrame:
-    """Each delivered row as its key and a struct led by its arrival stamp."""
-    row = F.struct(arrival.alias(ARRIVAL), *[v.alias(n) for n, v in values.items()])
+    """Each delivered row as its key and a struct that is greater the earlier the row arrived."""
+    row = F.struct((-epoch_micros(arrival)).alias("earliness"), arrival.alias(ARRIVAL), *[v.alias(n) for n, v in values.items()])
     return stream.select(key.alias("key"), row.alias("first"))
 
 
 def first_per_key(rows: DataFrame) -> DataFrame:
-    """Per key, the row that arrived first."""
-    return rows.groupBy("key").agg(F.min("first").alias("first"))
+    """Per key, the row that arrived first; the greatest one, if several did."""
+    return rows.groupBy("key").agg(F.max("first").alias("first"))
 
 
 def log_sink(log: CommittedTable):
@@ -66,6 +68,6 @@ def run_until_caught_up(arrivals: DataFrame, log: CommittedTable, checkpoint: st
 
 
 def current_first_arrivals(log: DataFrame, columns: list[str]) -> DataFrame:
-    """The deduplicated table: per key, the least arrival over every logged update."""
+    """The deduplicated table: per key, the first arrival over every logged update."""
     return first_per_key(log).select(*[F.col(f"first.{c}").alias(c) for c in columns],
                        F.col(f"first.{ARRIVAL}").alias(ARRIVAL))

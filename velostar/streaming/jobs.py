@@ -115,8 +115,9 @@ def stream_daily_payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # The same results stated as SQL over the raw tables, for checking on another
-# engine: the first arrival of each id.
-_FIRST_RIDES = """
+# engine: the first arrival of each id, and of those that tie the greatest row.
+_GREATEST = ", ".join(f"{c} DESC NULLS LAST" for c in STG_RIDES_COLUMNS)
+_FIRST_RIDES = f"""
 WITH r AS (SELECT upper(ride_id) AS ride_id, upper(user_id) AS user_id,
        upper(rideable_type) AS bike_type_id,
        CAST(start_station_id AS BIGINT) AS start_station_id,
@@ -133,8 +134,8 @@ WITH r AS (SELECT upper(ride_id) AS ride_id, upper(user_id) AS user_id,
        coalesce(lower(es_ida_vuelta) = 'sí', false) AS is_round_trip,
        coalesce(lower(is_trayecto_rentable) = 'sí', false) AS is_profitable,
        loaded_at AS first_loaded_at FROM rides)
-SELECT DISTINCT * FROM r
-WHERE (ride_id, first_loaded_at) IN (SELECT ride_id, min(first_loaded_at) FROM r GROUP BY ride_id)
+SELECT * FROM r
+QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY first_loaded_at, {_GREATEST}) = 1
 """
 
 STREAM_RIDES_DEDUP_SQL = _FIRST_RIDES
@@ -156,8 +157,8 @@ STREAM_DAILY_PAYMENT_TOTALS_SQL = """
 WITH p AS (SELECT upper(payment_id) AS payment_id, upper(payment_status) AS payment_status,
                   CAST(fecha_pago AS DATE) AS payment_date,
                   CAST(importe_usd AS DECIMAL(18,2)) AS amount_usd, loaded_at FROM payments),
-f AS (SELECT DISTINCT * FROM p
-      WHERE (payment_id, loaded_at) IN (SELECT payment_id, min(loaded_at) FROM p GROUP BY payment_id))
+f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY payment_id
+      ORDER BY loaded_at, payment_status DESC NULLS LAST, payment_date DESC NULLS LAST, amount_usd DESC NULLS LAST) = 1)
 SELECT payment_date, count(*) AS payments, CAST(sum(amount_usd) AS DECIMAL(28,2)) AS amount_usd
 FROM f WHERE payment_status = 'COMPLETED' GROUP BY payment_date
 """
