@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostar.functions.clean import literal
 from velostar.jobs.models import STAR_CTES, STG_USERS_SQL, star
 from velostar.operators.scd2 import (
     VALID_FROM,
@@ -18,10 +20,13 @@ from velostar.operators.scd2 import (
 from velostar.plans import history as plans
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
-from velostar.sources.tables import CommittedTable
+from velostar.sources.tables import CommittedTable, Parts
 
 # The instant dim_user_as_of reports on.
 AS_OF = dt.datetime(2024, 5, 15, 0, 0, 0)
+# The history is stored in buckets of about this many riders; an export rewrites those with changes.
+RIDERS_PER_BUCKET = 100_000
+MOST_BUCKETS = 4096
 
 
 def exports_of(users: DataFrame) -> list[dt.datetime]:
@@ -29,6 +34,14 @@ def exports_of(users: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in users.select("extracted_at").distinct().orderBy("extracted_at").collect()]
 
 
+def rider_buckets(table: CommittedTable, riders: Callable[[], int], key: str = "user_id") -> Parts:
+    """The buckets a table of riders is stored in; ``riders`` is asked only before the first write."""
+    stored = [f.rsplit("/", 1)[1] for f in table.data_folders()]
+    numbers = [int(n.split("=")[0].removeprefix("_bucket")) for n in stored if n.startswith("_bucket")]
+    count = numbers[0] if numbers else min(MOST_BUCKETS, 1 + riders() // RIDERS_PER_BUCKET)
+    return Parts(f"bucket{count}", F.pmod(F.xxhash64(F.upper(key)), F.lit(count)))
+
+
 def apply_export(spark: SparkSession, table: CommittedTable, users: DataFrame,
                  memberships: DataFrame, export: dt.datetime, how: str = "inner",
                  strict: bool = False) -> bool:
@@ -36,20 +49,31 @@ def apply_export(spark: SparkSession, table: CommittedTable, users: DataFrame,
 
     An export at or before the latest stamp already in the history is a
     rerun and changes nothing.  ``strict`` first refuses an export with a
-    NULL or repeated rider id.
+    NULL or repeated rider id.  Only the buckets of riders whose versions open
+    or close are written; the others keep their files.
     """
     state = plans.member_state(users, memberships, export, how)
     if strict:
         check_keys(state, "user_id")
-    if table.exists():
-        history = table.read()
-        latest = history.select(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]
-        if latest is not None and export <= latest:
-            return False
-        merged = merge_snapshot(history, state, "user_id", plans.TRACKED_COLUMNS, export)
-    else:
-        merged = first_versions(state, export)
-    table.replace(merged.select(*plans.DIM_USER_COLUMNS, VALID_FROM, VALID_TO))
+    columns = [*plans.DIM_USER_COLUMNS, VALID_FROM, VALID_TO]
+    table.parts = rider_buckets(table, lambda: users.where(F.col("extracted_at") == literal(export)).count())
+    if not table.exists():
+        table.replace(first_versions(state, export).select(*columns))
+        return True
+    history = table.read()
+    latest = history.select(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]
+    if latest is not None and export <= latest:
+        return False
+    merged = merge_snapshot(history, state, "user_id", plans.TRACKED_COLUMNS, export)
+    changed = merged.where((F.col(VALID_FROM) == literal(export)) | (F.col(VALID_TO) == literal(export))).persist()
+    try:
+        buckets = [r[0] for r in changed.select(table.parts.key).distinct().collect()]
+        if buckets:
+            closed = changed.where(F.col(VALID_TO).isNotNull()).select("user_id", VALID_FROM)
+            rest = table.read_parts(buckets).join(closed, ["user_id", VALID_FROM], "left_anti")
+            table.replace_parts(rest.select(*columns).unionByName(changed.select(*columns)), buckets)
+    finally:
+        changed.unpersist()
     return True
 
 

@@ -21,13 +21,15 @@ from velostar.jobs.history import DIM_USER_SQL, apply_export, exports_of
 from velostar.plans import marts, staging
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
-from velostar.sources.tables import CommittedTable, publish_view
+from velostar.sources.tables import CommittedTable, month_of, publish_view
 
 SILVER_MODELS = ["stg_bikes", "stg_dates", "stg_weather", "stg_zones", "stg_stations",
                  "stg_promotions", "stg_memberships", "stg_users", "stg_rides", "stg_payments"]
 GOLD_MODELS = ["dim_bike", "dim_date", "dim_weather", "dim_promotion", "dim_station",
                "fct_rides", "fct_payments"]
 HISTORY_MODEL = "dim_user"
+# The facts are stored by month of these dates, so that single months can be replaced.
+FACT_DATES = {"fct_rides": "start_date", "fct_payments": "payment_date"}
 
 # Which models each model reads (raw tables are not listed).
 UPSTREAM = {
@@ -55,7 +57,8 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{self.env.strip().upper()}_{layer_of(model).upper()}/{model}"
 
     def table(self, model: str) -> CommittedTable:
-        return CommittedTable(self.spark, self.path(model))
+        parts = month_of(FACT_DATES[model]) if model in FACT_DATES else None
+        return CommittedTable(self.spark, self.path(model), parts)
 
     def read(self, model: str) -> DataFrame:
         return self.table(model).read()

@@ -4,6 +4,7 @@ A table is a folder of batch folders, each written by one Spark job::
 
     <table>/000001-base-<id>/     a full replacement
     <table>/000002-append-<id>/   rows appended after it
+    <table>/000003-parts-<id>/    some parts of the table, replaced
 
 Spark's file committer moves a job's files into the batch folder only when
 the job commits and then writes ``_SUCCESS``.  Readers take the newest
@@ -12,6 +13,10 @@ stopped half-way is never read and never moves a high-water mark.  Writes
 never touch a folder that is being read, which makes "replace in full" safe
 on storage without a transactional table format.  One writer per table is
 assumed.
+
+A table stored in *parts* (:class:`Parts`) keeps the rows of each part, such
+as a month, in folders of their own.  Single parts can then be replaced while
+the files of all others stay as they are.
 """
 
 from __future__ import annotations
@@ -24,11 +29,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from velostar.session import work_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 # Per-batch summary of tracked cursors, written after the batch commits.
 MARKS_FILE = "_marks.json"
+# Names the parts that a batch replaces; written last, so it also commits the batch.
+REPLACED_FILE = "_replaced.json"
+# Batch folders that this process has written: the only ones it ever deletes from.
+_WRITTEN_HERE: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,6 +107,13 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def _has_rows(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` itself holds data files or folders of a partitioned table."""
+    fs, hpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return any(n.startswith("part-") or (n[0] not in "_." and "=" in n) for n in names)
+
+
 @dataclass(frozen=True)
 class Batch:
     seq: int
@@ -104,17 +123,38 @@ class Batch:
 
 def _parse(name: str) -> Batch | None:
     parts = name.split("-", 2)
-    if len(parts) != 3 or not parts[0].isdigit() or parts[1] not in ("base", "append"):
+    if len(parts) != 3 or not parts[0].isdigit() or parts[1] not in ("base", "append", "parts"):
         return None
     return Batch(int(parts[0]), parts[1], name)
 
 
+@dataclass(frozen=True)
+class Parts:
+    """How a table is cut into parts: ``name`` of the folders and ``key`` of a row's part.
+
+    The key is not a column of the table; it names folders only.
+    """
+
+    name: str
+    key: Column
+
+    @property
+    def folder_key(self) -> str:
+        return f"_{self.name}"
+
+
+def month_of(date_column: str) -> Parts:
+    """Parts by calendar month; rows without a date are one part."""
+    return Parts("month", F.trunc(F.col(date_column), "month"))
+
+
 class CommittedTable:
     """A table folder written only through committed batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts: Parts | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.parts = parts
 
     def _batches(self) -> list[Batch]:
         return sorted(
@@ -123,7 +163,8 @@ class CommittedTable:
         )
 
     def _committed(self, batch: Batch) -> bool:
-        return path_exists(self.spark, f"{self.path}/{batch.name}/{SUCCESS_MARKER}")
+        marker = REPLACED_FILE if batch.kind == "parts" else SUCCESS_MARKER
+        return path_exists(self.spark, f"{self.path}/{batch.name}/{marker}")
 
     def live_batches(self) -> list[str]:
         """Paths of the committed batches that make up the current table."""
@@ -138,7 +179,7 @@ class CommittedTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows; an absent table reads as empty when a schema is given."""
-        paths = self.live_batches()
+        paths = self.data_folders()
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no committed table at {self.path}")
@@ -148,6 +189,70 @@ class CommittedTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def _parts_of(self, batch: str) -> list[str]:
+        """The folders of the parts that a batch holds."""
+        return [n for n in _list_dirs(self.spark, batch) if n.startswith("_") and "=" in n]
+
+    def data_folders(self) -> list[str]:
+        """The folders whose files make up the table: batches, or parts of batches not replaced since."""
+        folders: list[str] = []
+        replaced: set[str] = set()
+        for batch in reversed(self.live_batches()):
+            parts = self._parts_of(batch)
+            if parts:
+                folders += [f"{batch}/{p}" for p in parts if p not in replaced]
+            elif _has_rows(self.spark, batch):
+                folders.append(batch)
+            text = _read_text(self.spark, f"{batch}/{REPLACED_FILE}")
+            replaced |= set(json.loads(text)) if text else set()
+        return folders[::-1]
+
+    def _part_folder(self, value) -> str:
+        return f"{self.parts.folder_key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+    def in_parts(self) -> bool:
+        """True when every row lies in the folder of its part."""
+        return all(f.rsplit("/", 1)[1].startswith(f"{self.parts.folder_key}=") for f in self.data_folders())
+
+    def read_parts(self, values: list) -> DataFrame:
+        """The rows of some parts; only their files are listed and read."""
+        if not self.in_parts():
+            keys = [str(v) for v in values if v is not None]
+            return self.read().where(F.coalesce(self.parts.key.cast("string").isin(keys), F.lit(None in values)))
+        wanted = {self._part_folder(v) for v in values}
+        folders = [f for f in self.data_folders() if f.rsplit("/", 1)[1] in wanted]
+        return self.spark.read.parquet(*folders) if folders else self.read().limit(0)
+
+    def purge(self) -> list[str]:
+        """Delete replaced batches and parts, so that no older copy of their rows stays.
+
+        Only what this process wrote is deleted; the folders of others are
+        returned, for their owner to remove.
+        """
+        live, data, left = set(self.live_batches()), set(self.data_folders()), []
+        for name in (b.name for b in self._batches()):
+            batch = f"{self.path}/{name}"
+            for folder in [f"{batch}/{p}" for p in self._parts_of(batch)] if batch in live else [batch]:
+                if folder in data or folder in live:
+                    continue
+                if batch in _WRITTEN_HERE:
+                    fs, old = _fs(self.spark, folder)
+                    fs.delete(old, True)
+                else:
+                    left.append(folder)
+        return left
+
+    def replace_parts(self, df: DataFrame, values: list) -> None:
+        """Replace the parts with these keys by the rows of ``df``; all other parts keep their files.
+
+        A part may lose all its rows or be new.  A table that isn't stored in
+        parts yet is first stored anew as a whole.
+        """
+        if not self.in_parts():
+            self.replace(self.read())
+        folder = self._write(df, "parts", None)
+        _write_text(self.spark, f"{folder}/{REPLACED_FILE}", json.dumps([self._part_folder(v) for v in values]))
+
     def _next_folder(self, kind: str) -> str:
         batches = self._batches()
         seq = (batches[-1].seq + 1) if batches else 1
@@ -177,7 +282,6 @@ class CommittedTable:
 
     def _record_marks(self, folder: str, track: tuple[str, ...]) -> int:
         """Write the batch's greatest values beside it; returns its number of rows."""
-        from pyspark.sql import functions as F
         row = self.spark.read.parquet(folder).agg(
             F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in track]).first()
         _write_text(self.spark, f"{folder}/{MARKS_FILE}",
@@ -191,7 +295,6 @@ class CommittedTable:
         other batch (for example one written before marks were tracked, or
         stopped between commit and record) is scanned.
         """
-        from pyspark.sql import functions as F
         best = None
         unscanned = []
         for folder in self.live_batches():
@@ -239,6 +342,16 @@ class CommittedTable:
 
     def _write(self, df: DataFrame, kind: str, partition_by: list[str] | None) -> str:
         folder = self._next_folder(kind)
+        _WRITTEN_HERE.add(folder)
+        if self.parts and not partition_by:
+            # Adaptive execution keeps small parts together in a task and splits large ones.
+            key = self.parts.folder_key
+            kept = df.withColumn(key, self.parts.key).hint("rebalance", F.col(key))
+            kept.write.mode("errorifexists").partitionBy(key).parquet(folder)
+            if not self._parts_of(folder) and kind != "parts":
+                # Without rows there is no part, so an empty file keeps the columns.
+                df.limit(0).write.mode("append").parquet(folder)
+            return folder
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
