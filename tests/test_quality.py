@@ -76,3 +76,17 @@ def test_failing_rows_add_up_to_the_suites_failures(spark, small_dir):
         want |= {(r.table_name, r.column_name, r.check_name): r.failures
                  for r in suite(spark, small_dir).where("failures > 0").collect()}
     assert got == want
+
+
+def test_unique_and_relationship_checks_share_one_scan_of_the_table(spark, scratch):
+    tables = {}
+    for name, columns in (("child", ["a", "b", "c"]), ("one", ["x", "y"]), ("two", ["z"])):
+        spark.range(40).selectExpr(*[f"id % {7 + i} AS {c}" for i, c in enumerate(columns)]).write.parquet(f"{scratch}/{name}")
+        tables[name] = spark.read.parquet(f"{scratch}/{name}")
+    checks = (unique("child", "a") + relationship("child", "a", "one", "x") + relationship("child", "b", "one", "y")
+              + relationship("child", "c", "two", "z"))
+    report = run_checks(spark, tables, checks)
+    assert {(r.column_name, r.check_name): r.failures for r in report.collect()} == {
+        ("a", "unique"): 7, ("a", "relationships"): 0, ("b", "relationships"): 0, ("c", "relationships"): 8}
+    run = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert [run.count(f"{scratch}/{name}") for name in tables] == [1, 1, 1]

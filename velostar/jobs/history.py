@@ -65,6 +65,10 @@ def apply_export(spark: SparkSession, table: CommittedTable, users: DataFrame,
     if latest is not None and export <= latest:
         return False
     merged = merge_snapshot(history, state, "user_id", plans.TRACKED_COLUMNS, export)
+    if len(table.data_folders()) == 1:
+        # A single bucket is written as a whole, whatever changed.
+        table.replace(merged.select(*columns))
+        return True
     changed = merged.where((F.col(VALID_FROM) == literal(export)) | (F.col(VALID_TO) == literal(export))).persist()
     try:
         buckets = [r[0] for r in changed.select(table.parts.key).distinct().collect()]

@@ -9,11 +9,12 @@ Four kinds of check, each counting failures:
 * ``relationships``: non-NULL child rows with no exactly equal parent value.
 
 A check passes at zero failures; otherwise its status is ``warn`` or
-``fail`` by severity.  All not-null checks of a table share one aggregate;
-all unique and all accepted-values checks of a table share one pass that
-turns each checked column into a (column, value) row, so map-side partial
-aggregation collapses hot values before any shuffle.  Each relationship is
-one anti-join against the distinct parent keys.
+``fail`` by severity.  All not-null checks of a table share one aggregate.
+For the others each checked column becomes a (column, value) row, so map-side
+partial aggregation collapses hot values before any shuffle.  Unique checks
+and relationships of a table share one scan and one shuffle of such rows:
+values counted more than once are repeats, and one join with the keys
+of all parents tells the orphans of every relationship.
 """
 
 from __future__ import annotations
@@ -103,12 +104,16 @@ def _pairs(df: DataFrame, values: dict[str, str]) -> DataFrame:
     return df.selectExpr(f"inline(array({structs}))").where("value IS NOT NULL")
 
 
-def _duplicate_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
+def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, n): how many rows hold each value of each column."""
     pairs = _pairs(df, {c: f"CAST({_q(c)} AS STRING)" for c in columns})
-    dups = (pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")))
-    return _report(table, UNIQUE, dups)
+    return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _duplicate_counts(table: str, counted: DataFrame) -> DataFrame:
+    # Counting under a condition instead of filtering keeps the counted values the same for
+    # both kinds of check, so that Spark shuffles them once.  Columns that aren't checked drop out of the report.
+    return _report(table, UNIQUE, counted.groupBy("column_name").agg(F.count_if(F.col("n") > 1).alias("failures")))
 
 
 def _outside_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
@@ -122,16 +127,18 @@ def _outside_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame
     return _report(table, ACCEPTED_VALUES, counts)
 
 
-def _orphan_count(chk: Check, child: DataFrame, parent: DataFrame) -> DataFrame:
-    # Parent keys grow with the data (rides, riders), so the join strategy is
-    # left to adaptive execution: it broadcasts the distinct keys when the
-    # shuffled result turns out small and keeps a sort-merge join otherwise.
-    keys = parent.selectExpr(f"{_q(chk.parent_column)} AS parent_key").distinct()
-    orphans = (child.selectExpr(f"{_q(chk.column)} AS child_key")
-               .where("child_key IS NOT NULL")
-               .join(keys, F.col("child_key") == F.col("parent_key"), "left_anti"))
-    counts = orphans.selectExpr(f"{_lit(chk.column)} AS column_name", "count(1) AS failures")
-    return _report(chk.table, RELATIONSHIPS, counts)
+def _orphan_counts(table: str, counted: DataFrame, checks: list[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per column whose value no parent has; each parent table is scanned once, too."""
+    keys = None
+    for parent in dict.fromkeys(c.parent for c in checks):
+        found = _pairs(tables[parent], {c.column: f"CAST({_q(c.parent_column)} AS STRING)"
+                                        for c in checks if c.parent == parent})
+        keys = found if keys is None else keys.union(found)
+    # Parent keys grow with the data (rides, riders), so the join strategy is left to adaptive execution.
+    # An anti-join would be moved below the counting and need a scan of its own.
+    known = counted.join(keys.distinct().withColumn("known", F.lit(True)), ["column_name", "value"], "left")
+    orphans = F.sum(F.when(F.col("known").isNull(), F.col("n")))
+    return _report(table, RELATIONSHIPS, known.groupBy("column_name").agg(orphans.alias("failures")))
 
 
 FAILING_COLUMNS = ["table_name", "column_name", "check_name", "severity", "row_key", "value", "failing_rows"]
@@ -194,14 +201,16 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
         if nn:
             parts.append(_null_counts(table, df, nn))
         uq = [c.column for c in table_checks if c.kind == UNIQUE]
-        if uq:
-            parts.append(_duplicate_counts(table, df, uq))
+        related = [c for c in table_checks if c.kind == RELATIONSHIPS]
+        if uq or related:
+            counted = _value_counts(df, list(dict.fromkeys(uq + [c.column for c in related])))
+            if uq:
+                parts.append(_duplicate_counts(table, counted))
+            if related:
+                parts.append(_orphan_counts(table, counted, related, tables))
         av = [c for c in table_checks if c.kind == ACCEPTED_VALUES]
         if av:
             parts.append(_outside_counts(table, df, av))
-        for chk in table_checks:
-            if chk.kind == RELATIONSHIPS:
-                parts.append(_orphan_count(chk, df, tables[chk.parent]))
     found = parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
     for p in parts[2:]:
         found = found.union(p)
