@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.builders import payment, raw_frame, ride, ts, write_raw
-from velostar.jobs import environments, erasure, history
+from velostar.jobs import environments, erasure, history, selective
+from velostar.jobs.refresh import Warehouse, refresh
 from velostar.operators.compare import rows_only_in_one
 from velostar.plans import staging
 from velostar.sources.raw import RawTables
@@ -151,3 +152,23 @@ def test_no_file_keeps_the_data_of_departed_riders(spark, late_rides, scratch):
     left = files(scratch)
     erasure.erase_departed(tables)
     assert files(scratch) == left
+
+
+def test_a_refresh_rebuilds_only_what_changed_inputs_reach(spark, late_rides, scratch):
+    raw, wh = RawTables(spark, late_rides), Warehouse(spark, scratch)
+    first = selective.selective_update(raw, wh)
+    assert all(rebuilt for rebuilt, _ in first.values()) and len(first) == 18
+    before = files(scratch)
+    assert not any(rebuilt for rebuilt, _ in selective.selective_update(raw, wh).values())
+    assert files(scratch) == before
+
+    # A new station in no zone of its own: the zones are rebuilt with equal rows, so nothing else follows from them.
+    station = {"station_id": 5, "station_name": "a", "lat": "1.0", "lng": "2.0", "barrio": "b", "cuadrante": "sur", "zona": "z"}
+    one = raw.replaced(stations=raw_frame(spark, "stations", [station]))
+    selective.selective_update(one, wh)
+    two = raw.replaced(stations=raw_frame(spark, "stations", [station, station | {"station_id": 6}]),
+                       bikes=raw.bikes.union(raw.bikes))
+    done = selective.selective_update(two, wh)
+    assert {m for m, (rebuilt, _) in done.items() if rebuilt} == {"stg_zones", "stg_stations", "dim_station"}
+    fresh = refresh(spark, two, scratch, "FRESH")
+    assert all(r.only_in_left == r.only_in_right == 0 for r in environments.compare(wh, fresh).collect())

@@ -81,9 +81,9 @@ def apply_export(spark: SparkSession, table: CommittedTable, users: DataFrame,
     return True
 
 
-def build_member_history(spark: SparkSession, raw_dir: str, path: str | None = None) -> CommittedTable:
+def build_member_history(spark: SparkSession, raw_dir: str | RawTables, path: str | None = None) -> CommittedTable:
     """Replay every rider export in order into a committed history table."""
-    raw = RawTables(spark, raw_dir)
+    raw = raw_dir if isinstance(raw_dir, RawTables) else RawTables(spark, raw_dir)
     table = CommittedTable(spark, path or work_dir(spark, "dim_user"))
     users, memberships = raw.users, raw.memberships
     for export in exports_of(users):

@@ -54,7 +54,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
     try:
@@ -63,7 +63,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -203,7 +203,7 @@ class CommittedTable:
                 folders += [f"{batch}/{p}" for p in parts if p not in replaced]
             elif _has_rows(self.spark, batch):
                 folders.append(batch)
-            text = _read_text(self.spark, f"{batch}/{REPLACED_FILE}")
+            text = read_text(self.spark, f"{batch}/{REPLACED_FILE}")
             replaced |= set(json.loads(text)) if text else set()
         return folders[::-1]
 
@@ -251,7 +251,7 @@ class CommittedTable:
         if not self.in_parts():
             self.replace(self.read())
         folder = self._write(df, "parts", None)
-        _write_text(self.spark, f"{folder}/{REPLACED_FILE}", json.dumps([self._part_folder(v) for v in values]))
+        write_text(self.spark, f"{folder}/{REPLACED_FILE}", json.dumps([self._part_folder(v) for v in values]))
 
     def _next_folder(self, kind: str) -> str:
         batches = self._batches()
@@ -284,7 +284,7 @@ class CommittedTable:
         """Write the batch's greatest values beside it; returns its number of rows."""
         row = self.spark.read.parquet(folder).agg(
             F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in track]).first()
-        _write_text(self.spark, f"{folder}/{MARKS_FILE}",
+        write_text(self.spark, f"{folder}/{MARKS_FILE}",
                     json.dumps({c: _encode(row[c]) for c in track}))
         return row["_rows"]
 
@@ -298,7 +298,7 @@ class CommittedTable:
         best = None
         unscanned = []
         for folder in self.live_batches():
-            text = _read_text(self.spark, f"{folder}/{MARKS_FILE}")
+            text = read_text(self.spark, f"{folder}/{MARKS_FILE}")
             marks = json.loads(text) if text else {}
             if column in marks:
                 value = _decode(marks[column])
