@@ -8,7 +8,8 @@ from velostar.__main__ import job_table, main
 def test_job_table_lists_the_jobs():
     jobs = job_table()
     assert {"revenue_by_zone_bike", "full_refresh", "dim_user", "stream_rides_dedup",
-            "station_pagerank", "quality_gold", "enriched_rides_wide"} <= set(jobs)
+            "station_pagerank", "quality_gold", "enriched_rides_wide", "repair_fact_months",
+            "load_payment_files"} <= set(jobs)
     assert "star" not in jobs and len(jobs) >= 80
 
 

@@ -15,20 +15,26 @@ import sys
 
 from velostar.jobs import (
     audits,
+    environments,
+    erasure,
     gated,
     history,
     learning,
     loads,
     models,
     network,
+    partner_payments,
     quality,
     refresh,
     reports,
+    selective,
+    zone_totals,
 )
 from velostar.session import get_session
 from velostar.streaming import jobs as streams
 
-MODULES = [models, reports, history, quality, refresh, gated, loads, audits, network, learning, streams]
+MODULES = [models, reports, history, quality, refresh, gated, loads, environments, selective, erasure,
+           partner_payments, zone_totals, audits, network, learning, streams]
 
 
 def job_table() -> dict:
