@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velostar.llm import bpe, exact, mixing, packing, quality, repeats, shards, simhash, sketches, toxicity
+from velostar.llm import bpe, exact, followers, mixing, packing, quality, repeats, shards, simhash, sketches, toxicity
 
 SCHEMA = "doc_id long, text string, group string, digest string"
 
@@ -220,9 +221,46 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert rude.where("(score >= 0.5) <> (toxic = 1)").count() <= 2
 
 
-def test_language_scores_beat_single_tokens_and_sum_to_one(docs, nothing):
+def test_language_scores(docs, nothing):
     got = mixing.score_texts(docs, F.col("doc_id") % 5 != 1).toPandas()
     assert len(got) == len(ROWS) and (got.score < 0).all() and got.score.sum() > got.base_score.sum()
     assert mixing.score_texts(nothing, F.lit(True)).count() == 0
-    codes = mixing.Codes.of([5, 1, 9, 3, 3])
-    assert sum(0.5 ** codes.length) == 1
+    counts = collections.Counter(t for i, text, *_ in ROWS if i is not None and i % 5 != 1 for t in mixing.words(text))
+    total = sum(counts.values())
+    for i, text, *_ in ROWS:
+        tokens = mixing.words(text)
+        row = got[got.doc_id.isna() if i is None else got.doc_id == i].iloc[0]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens))
+
+
+def test_uncommon_tokens_score_the_same_wherever_their_counts_are(docs):
+    """Counts that travel to the tasks and counts that a join finds give one result."""
+    some, every = (mixing.score_texts(docs, F.lit(True), modelled=20, listed=n).toPandas().sort_values(["doc_id", "score"])
+                   for n in (60, 100_000))
+    np.testing.assert_allclose(some[["base_score", "score"]], every[["base_score", "score"]])
+
+
+def test_chances_of_all_next_tokens_sum_to_one():
+    draw = np.random.default_rng(5)
+    codes, bits = mixing.Codes.of([5, 1, 9, 3, 3]), 8
+    mixer = mixing.Mixer(draw.normal(size=(3, 256)).astype(np.float32), draw.integers(0, 8, (3, 256)).astype(np.uint8),
+                         np.full((64, 3), 0.4, np.float32), np.linspace(-12, 12, 37, dtype=np.float32))
+    chances = []
+    for last in range(5):
+        symbol = np.array([2, 4, last])
+        which, node, turn = codes.decisions(symbol)
+        chances.append(np.exp(mixer.log_chance(mixing.slots(symbol, which, node, bits), turn)[which == 2].sum()))
+    assert sum(chances) == pytest.approx(1, abs=1e-5)
+    # Three contexts: seen seven times, once and only in texts that teach nothing.
+    pairs = np.array([c << followers.TOKEN_BITS | t for c, t in ((1, 2), (1, 5), (2, 2), (3, 1))], np.uint64)
+    hit, rest = followers.trust(pairs, np.array([6, 1, 1, 0]))
+    np.testing.assert_allclose([hit[:2].sum() + rest[0], hit[2] + rest[2], hit[3], rest[3]], [1, 1, 0, 1])
+    assert hit[0] == pytest.approx(6 * hit[1])
+
+
+def test_contexts_stay_within_their_text():
+    a, b = b"a b c d".split(), b"x b c d".split()
+    both = followers.pairs_of(a + b, np.array([4, 4]))
+    assert (both == np.r_[followers.pairs_of(a, np.array([4])), followers.pairs_of(b, np.array([4]))]).all()
+    assert both[3] != both[7] and len(set(both.tolist())) == 8
