@@ -227,6 +227,9 @@ def test_language_scores(docs, nothing):
     assert mixing.score_texts(nothing, F.lit(True)).count() == 0
     counts = collections.Counter(t for i, text, *_ in ROWS if i is not None and i % 5 != 1 for t in mixing.words(text))
     total = sum(counts.values())
+    # Text 0 comes twice, text 4 once.
+    bits = got.set_index("doc_id").bits_per_byte
+    assert bits[0] < 0.5 * bits[4]
     for i, text, *_ in ROWS:
         tokens = mixing.words(text)
         row = got[got.doc_id.isna() if i is None else got.doc_id == i].iloc[0]
@@ -254,9 +257,10 @@ def test_chances_of_all_next_tokens_sum_to_one():
     assert sum(chances) == pytest.approx(1, abs=1e-5)
     # Three contexts: seen seven times, once and only in texts that teach nothing.
     pairs = np.array([c << followers.TOKEN_BITS | t for c, t in ((1, 2), (1, 5), (2, 2), (3, 1))], np.uint64)
-    hit, rest = followers.trust(pairs, np.array([6, 1, 1, 0]))
+    hit, rest, unseen_hit, unseen_rest = followers.trust(pairs, np.array([6, 1, 1, 0]))
     np.testing.assert_allclose([hit[:2].sum() + rest[0], hit[2] + rest[2], hit[3], rest[3]], [1, 1, 0, 1])
     assert hit[0] == pytest.approx(6 * hit[1])
+    assert (unseen_hit > 0).tolist() == [True, False, False, False] and unseen_rest[2] == 1
 
 
 def test_contexts_stay_within_their_text():

@@ -22,7 +22,8 @@ CONTEXT = 3                 # tokens
 PART_BYTES = 12 << 20       # text for each part of the table
 TOKEN_BITS = 18             # of a pair's 64 bits; the others are the context's
 _ASKED = "part long, block long, pairs binary, times binary"
-_ANSWERED = "block long, part long, hit binary, rest binary"
+_ANSWERED = "block long, part long, chances binary"
+_KINDS = 4                  # numbers in an answer
 
 
 def pairs_of(tokens: list[bytes], sizes: np.ndarray) -> np.ndarray:
@@ -47,9 +48,10 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(contexts * p // parts) << TOKEN_BITS for p in range(1, parts)], np.uint64)
 
 
-def trust(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def trust(pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
     """For sorted distinct pairs and their counts: the chance that the table gives each
-    token after its context, and the chance it leaves to other predictors.
+    token after its context, and the chance it leaves to other predictors; then both
+    again with one occurrence of the pair left out.
 
     How far to trust a context seen m times is learnt from those seen m + 1 times:
     it is the share of their tokens that follow the same context elsewhere too.
@@ -66,8 +68,13 @@ def trust(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     told = np.bincount(level(others[known]), times[known], 32)
     missed = np.bincount(level(others[known]), times[known] == 1, 32)
     share = (told - missed + 0.2) / (told + 1)
-    trusted = np.where(total > 0, share[level(total)], 0)[of]
-    return trusted * times / np.maximum(total[of], 1), 1 - trusted
+
+    def chances(left_out):
+        n, m = np.maximum(times - left_out, 0), np.maximum(total - left_out, 0)[of]
+        trusted = np.where(m > 0, share[level(m)], 0)
+        return trusted * n / np.maximum(m, 1), 1 - trusted
+
+    return np.stack([*chances(0), *chances(1)])
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -100,21 +107,20 @@ def answers(blocks: DataFrame, parts: int, read) -> DataFrame:
         asked = [np.frombuffer(p, np.uint64) for p in table["pairs"].to_pylist()]
         times = np.concatenate([_unpacked(t, np.uint32, len(p)) for t, p in zip(table["times"].to_pylist(), asked)])
         pairs, at = np.unique(np.concatenate(asked), return_inverse=True)
-        hit, rest = (x.astype(np.float32)[at] for x in trust(pairs, np.bincount(at, times, len(pairs))))
+        chances = trust(pairs, np.bincount(at, times, len(pairs))).astype(np.float32)
         cuts = np.cumsum([len(p) for p in asked])[:-1]
         return pa.table({"block": table["block"], "part": table["part"],
-                         "hit": pa.array([_packed(x) for x in np.split(hit, cuts)], pa.binary()),
-                         "rest": pa.array([_packed(x) for x in np.split(rest, cuts)], pa.binary())})
+                         "chances": pa.array([_packed(chances[:, a]) for a in np.split(at, cuts)], pa.binary())})
 
     return blocks.groupBy("block").applyInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, _ANSWERED)
 
 
-def looked_up(tokens: list[bytes], sizes: np.ndarray, answered: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of a block: the table's chance for it, and the chance left to others."""
+def looked_up(tokens: list[bytes], sizes: np.ndarray, answered: pa.Table, parts: int) -> np.ndarray:
+    """The table's answer (see :func:`trust`) for each token of a block."""
     pairs, at = np.unique(pairs_of(tokens, sizes), return_inverse=True)
     cuts = np.r_[0, np.searchsorted(pairs, _bounds(parts)), len(pairs)]
-    hit, rest = np.empty(len(pairs), np.float32), np.empty(len(pairs), np.float32)
-    for part, *values in zip(*(answered[c].to_pylist() for c in ("part", "hit", "rest"))):
-        here = slice(cuts[part], cuts[part + 1])
-        hit[here], rest[here] = (_unpacked(v, np.float32, cuts[part + 1] - cuts[part]) for v in values)
-    return hit[at].astype(np.float64), rest[at].astype(np.float64)
+    chances = np.empty((_KINDS, len(pairs)), np.float32)
+    for part, values in zip(answered["part"].to_pylist(), answered["chances"].to_pylist()):
+        n = cuts[part + 1] - cuts[part]
+        chances[:, cuts[part]:cuts[part + 1]] = _unpacked(values, np.float32, _KINDS * n).reshape(_KINDS, n)
+    return chances[:, at]
