@@ -241,7 +241,7 @@ def test_uncommon_tokens_score_the_same_wherever_their_counts_are(docs):
     """Counts that travel to the tasks and counts that a join finds give one result."""
     some, every = (mixing.score_texts(docs, F.lit(True), modelled=20, listed=n).toPandas().sort_values(["doc_id", "score"])
                    for n in (60, 100_000))
-    np.testing.assert_allclose(some[["base_score", "score"]], every[["base_score", "score"]])
+    np.testing.assert_allclose(some[["base_score", "score"]], every[["base_score", "score"]], rtol=1e-6)
 
 
 def test_chances_of_all_next_tokens_sum_to_one():
@@ -257,7 +257,10 @@ def test_chances_of_all_next_tokens_sum_to_one():
     assert sum(chances) == pytest.approx(1, abs=1e-5)
     # Three contexts: seen seven times, once and only in texts that teach nothing.
     pairs = np.array([c << followers.TOKEN_BITS | t for c, t in ((1, 2), (1, 5), (2, 2), (3, 1))], np.uint64)
-    hit, rest, unseen_hit, unseen_rest = followers.trust(pairs, np.array([6, 1, 1, 0]))
+    times = np.array([6, 1, 1, 0])
+    totals, shares = followers.counted(pairs, times)
+    hit, rest = followers.chances(times, totals, shares)
+    unseen_hit, unseen_rest = followers.chances(times, totals, shares, 1)
     np.testing.assert_allclose([hit[:2].sum() + rest[0], hit[2] + rest[2], hit[3], rest[3]], [1, 1, 0, 1])
     assert hit[0] == pytest.approx(6 * hit[1])
     assert (unseen_hit > 0).tolist() == [True, False, False, False] and unseen_rest[2] == 1

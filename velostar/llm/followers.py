@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 
 CONTEXT = 3                 # tokens
 PART_BYTES = 12 << 20       # text for each part of the table
-TOKEN_BITS = 18             # of a pair's 64 bits; the others are the context's
+TOKEN_BITS = 14             # of a pair's bits; the others are the context's
+PAIR_BITS = 46              # within a part; fewer if the number of the part needs more of 64
 _ASKED = "part long, block long, pairs binary, times binary"
-_ANSWERED = "block long, part long, chances binary"
-_KINDS = 4                  # numbers in an answer
+_ANSWERED = "block long, part long, times binary, totals binary, shares binary"
 
 
-def pairs_of(tokens: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """The (context, token) pair at each token of consecutive texts with ``sizes`` tokens."""
+def pairs_of(tokens: list[bytes], sizes: np.ndarray, parts: int = 1) -> np.ndarray:
+    """The (context, token) pair at each token of consecutive texts with ``sizes`` tokens;
+    its part of the table stands in the highest bits."""
     known = {t: i for i, t in enumerate(dict.fromkeys(tokens))}
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
     word = hashes[np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))]
@@ -38,51 +39,57 @@ def pairs_of(tokens: list[bytes], sizes: np.ndarray) -> np.ndarray:
         before[place < back] = 0
         context = (context ^ before) * np.uint64(0x9E3779B97F4A7C15)
         context ^= context >> np.uint64(29)
-    low = np.uint64(TOKEN_BITS)
-    return (context >> low << low) | (word >> np.uint64(64 - TOKEN_BITS))
+    bits = pair_bits(parts)
+    part = (context >> np.uint64(32)) % np.uint64(parts)
+    within = (context * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits + TOKEN_BITS)
+    return part << np.uint64(bits) | within << np.uint64(TOKEN_BITS) | word >> np.uint64(64 - TOKEN_BITS)
 
 
-def _bounds(parts: int) -> np.ndarray:
-    """The least pair of each part but the first; contexts are never cut."""
-    contexts = 1 << (64 - TOKEN_BITS)
-    return np.array([(contexts * p // parts) << TOKEN_BITS for p in range(1, parts)], np.uint64)
+def pair_bits(parts: int) -> int:
+    return min(PAIR_BITS, 64 - parts.bit_length())
 
 
-def trust(pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """For sorted distinct pairs and their counts: the chance that the table gives each
-    token after its context, and the chance it leaves to other predictors; then both
-    again with one occurrence of the pair left out.
+def _cuts(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins in sorted pairs, and the end."""
+    return np.r_[np.searchsorted(pairs, np.arange(parts, dtype=np.uint64) << np.uint64(pair_bits(parts))), len(pairs)]
 
-    How far to trust a context seen m times is learnt from those seen m + 1 times:
-    it is the share of their tokens that follow the same context elsewhere too.
+
+def counted(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted distinct pairs and their counts: the count of each pair's context, and how
+    far to trust contexts by how often they were seen.
+
+    Trust in a context seen m times is learnt from those seen m + 1 times: it is the
+    share of their tokens that follow the same context elsewhere too.
     """
     context = pairs >> np.uint64(TOKEN_BITS)
     new = np.r_[True, context[1:] != context[:-1]]
-    of, total = np.cumsum(new) - 1, np.add.reduceat(times, np.flatnonzero(new))
+    totals = np.add.reduceat(times, np.flatnonzero(new))[np.cumsum(new) - 1]
+    known = totals > 1
+    level = _level(totals[known] - 1)
+    told, missed = np.bincount(level, times[known], 32), np.bincount(level, times[known] == 1, 32)
+    return totals, (told - missed + 0.2) / (told + 1)
 
-    def level(n):
-        return np.minimum(31, 2 * np.log2(np.maximum(n, 1))).astype(np.int64)
 
-    others = total[of] - 1
-    known = others > 0
-    told = np.bincount(level(others[known]), times[known], 32)
-    missed = np.bincount(level(others[known]), times[known] == 1, 32)
-    share = (told - missed + 0.2) / (told + 1)
+def _level(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(31, 2 * np.log2(np.maximum(seen, 1))).astype(np.int64)
 
-    def chances(left_out):
-        n, m = np.maximum(times - left_out, 0), np.maximum(total - left_out, 0)[of]
-        trusted = np.where(m > 0, share[level(m)], 0)
-        return trusted * n / np.maximum(m, 1), 1 - trusted
 
-    return np.stack([*chances(0), *chances(1)])
+def chances(times: np.ndarray, totals: np.ndarray, shares: np.ndarray, left_out=0) -> tuple[np.ndarray, np.ndarray]:
+    """The chance that the table gives each token after its context, and the chance it leaves
+    to other predictors; with ``left_out`` occurrences of the pair not counted."""
+    times, totals = np.maximum(times - left_out, 0), np.maximum(totals - left_out, 0)
+    trusted = np.where(totals > 0, shares[_level(totals)], 0)
+    return trusted * times / np.maximum(totals, 1), 1 - trusted
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+def packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, their lowest bytes first, then the next ones and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, kind: type, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+def unpacked(data: bytes, kind: type, n: int) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8).reshape(size, n).T.tobytes(), kind)
 
 
 def answers(blocks: DataFrame, parts: int, read) -> DataFrame:
@@ -91,36 +98,44 @@ def answers(blocks: DataFrame, parts: int, read) -> DataFrame:
     ``read`` gives for a block's Arrow table the tokens, the number of tokens of each
     text and whether the model learns from it.
     """
-    bounds = _bounds(parts)
-
     def ask(table):
         tokens, sizes, learn = read(table)
-        pairs, at = np.unique(pairs_of(tokens, sizes), return_inverse=True)
+        pairs, at = np.unique(pairs_of(tokens, sizes, parts), return_inverse=True)
         times = np.bincount(at, np.repeat(learn, sizes), len(pairs)).astype(np.uint32)
-        cuts = np.r_[0, np.searchsorted(pairs, bounds), len(pairs)]
+        cuts = _cuts(pairs, parts)
         asked = np.flatnonzero(np.diff(cuts))
+        runs = [slice(cuts[p], cuts[p + 1]) for p in asked]
+        # Sorted pairs are sent as their differences, which are short; the first holds the number of the part.
         return pa.table({"part": pa.array(asked, pa.int64()), "block": pa.array([table["block"][0].as_py()] * len(asked), pa.int64()),
-                         "pairs": pa.array([pairs[cuts[p]:cuts[p + 1]].tobytes() for p in asked], pa.binary()),
-                         "times": pa.array([_packed(times[cuts[p]:cuts[p + 1]]) for p in asked], pa.binary())})
+                         "pairs": pa.array([packed(np.diff(pairs[r], prepend=np.uint64(0))) for r in runs], pa.binary()),
+                         "times": pa.array([len(times[r]).to_bytes(8, "little") + packed(times[r]) for r in runs], pa.binary())})
 
     def answer(table):
-        asked = [np.frombuffer(p, np.uint64) for p in table["pairs"].to_pylist()]
-        times = np.concatenate([_unpacked(t, np.uint32, len(p)) for t, p in zip(table["times"].to_pylist(), asked)])
+        sent = table["times"].to_pylist()
+        sizes = [int.from_bytes(t[:8], "little") for t in sent]
+        times = np.concatenate([unpacked(t[8:], np.uint32, n) for t, n in zip(sent, sizes)])
+        asked = [np.cumsum(unpacked(p, np.uint64, n), dtype=np.uint64) for p, n in zip(table["pairs"].to_pylist(), sizes)]
         pairs, at = np.unique(np.concatenate(asked), return_inverse=True)
-        chances = trust(pairs, np.bincount(at, times, len(pairs))).astype(np.float32)
-        cuts = np.cumsum([len(p) for p in asked])[:-1]
+        times = np.bincount(at, times, len(pairs)).astype(np.int64)
+        totals, shares = counted(pairs, times)
+        runs = np.split(at, np.cumsum(sizes)[:-1])
         return pa.table({"block": table["block"], "part": table["part"],
-                         "chances": pa.array([_packed(chances[:, a]) for a in np.split(at, cuts)], pa.binary())})
+                         "times": pa.array([packed(times[a]) for a in runs], pa.binary()),
+                         "totals": pa.array([packed(totals[a]) for a in runs], pa.binary()),
+                         "shares": pa.array([shares.tobytes()] * len(runs), pa.binary())})
 
     return blocks.groupBy("block").applyInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, _ANSWERED)
 
 
-def looked_up(tokens: list[bytes], sizes: np.ndarray, answered: pa.Table, parts: int) -> np.ndarray:
-    """The table's answer (see :func:`trust`) for each token of a block."""
-    pairs, at = np.unique(pairs_of(tokens, sizes), return_inverse=True)
-    cuts = np.r_[0, np.searchsorted(pairs, _bounds(parts)), len(pairs)]
-    chances = np.empty((_KINDS, len(pairs)), np.float32)
-    for part, values in zip(answered["part"].to_pylist(), answered["chances"].to_pylist()):
-        n = cuts[part + 1] - cuts[part]
-        chances[:, cuts[part]:cuts[part + 1]] = _unpacked(values, np.float32, _KINDS * n).reshape(_KINDS, n)
-    return chances[:, at]
+def looked_up(tokens: list[bytes], sizes: np.ndarray, learn: np.ndarray, answered: pa.Table, parts: int) -> np.ndarray:
+    """For each token of a block its :func:`chances`, then those with each token that the
+    model learns from left out."""
+    pairs, at = np.unique(pairs_of(tokens, sizes, parts), return_inverse=True)
+    cuts, out = _cuts(pairs, parts), np.empty((4, len(pairs)))
+    for part, times, totals, shares in zip(*(answered[c].to_pylist() for c in ("part", "times", "totals", "shares"))):
+        here = slice(cuts[part], cuts[part + 1])
+        counts = [unpacked(c, np.int64, here.stop - here.start) for c in (times, totals)]
+        out[:, here] = [*chances(*counts, np.frombuffer(shares)), *chances(*counts, np.frombuffer(shares), 1)]
+    out = out[:, at]
+    out[2:] = np.where(np.repeat(learn, sizes), out[2:], out[:2])
+    return out
