@@ -29,9 +29,7 @@ _ANSWERED = "block long, part long, times binary, totals binary, shares binary"
 def pairs_of(tokens: list[bytes], sizes: np.ndarray, parts: int = 1) -> np.ndarray:
     """The (context, token) pair at each token of consecutive texts with ``sizes`` tokens;
     its part of the table stands in the highest bits."""
-    known = {t: i for i, t in enumerate(dict.fromkeys(tokens))}
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
-    word = hashes[np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))]
+    word = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     context = np.zeros(len(tokens), np.uint64)
     for back in range(1, CONTEXT + 1):
