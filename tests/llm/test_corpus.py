@@ -244,6 +244,19 @@ def test_uncommon_tokens_score_the_same_wherever_their_counts_are(docs):
     np.testing.assert_allclose(some[["base_score", "score"]], every[["base_score", "score"]], rtol=1e-6)
 
 
+def test_mixing_weights_learn_from_every_text(spark, monkeypatch):
+    """Each binary decision of each training text is a lesson, in whatever task it lies."""
+    draw, taken, joined = random.Random(4), [], mixing.Lessons.joined
+    texts = [" ".join(draw.choices("abcdefgh", k=3)) for _ in range(2_000)]  # invented
+    monkeypatch.setattr(mixing.Lessons, "joined", lambda sums: taken.append(sums[-mixing.BINS:].sum()) or joined(sums))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = mixing.score_texts(docs, F.col("doc_id") > 9).toPandas()
+    assert got.score.sum() > got.base_score.sum()
+    counts = collections.Counter(t for text in texts[10:] for t in mixing.words(text))
+    times = [n for _, n in sorted(counts.items(), key=lambda c: (-c[1], c[0]))]
+    assert taken == [sum(n * size for n, size in zip(times, mixing.Codes.of([*times, 1]).length))]
+
+
 def test_chances_of_all_next_tokens_sum_to_one():
     draw = np.random.default_rng(5)
     codes, bits = mixing.Codes.of([5, 1, 9, 3, 3]), 8
