@@ -29,6 +29,14 @@ def digest_by(df: DataFrame, key: Column, name: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), F.struct(F.sum("h"), F.sum("g")).cast("string").alias("digest"))
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both hold the same rows, by their number and fingerprint; no row is shuffled."""
+    def found(df: DataFrame) -> list:
+        return digest_by(df.select(*left.columns), F.lit(0), "all").collect()
+
+    return found(left) == found(right)
+
+
 def rows_only_in_one(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: (left_rows, right_rows, only_in_left, only_in_right).
 
