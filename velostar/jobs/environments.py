@@ -20,7 +20,7 @@ from velostar.operators.compare import digest_by, rows_only_in_one
 from velostar.plans import marts, staging
 from velostar.session import work_dir
 from velostar.sources.raw import RawTables
-from velostar.sources.tables import written_once
+from velostar.sources.tables import CommittedTable, written_once
 
 ALL_MODELS = SILVER_MODELS + GOLD_MODELS + [HISTORY_MODEL]
 
@@ -63,30 +63,36 @@ def incremental_environment_refresh(spark: SparkSession, raw_dir: str) -> DataFr
     return sizes
 
 
+def replace_changed_months(table: CommittedTable, built: DataFrame, name: str) -> DataFrame:
+    """Bring a fact stored by month to the rows of ``built``; lists the months that differed.
+
+    Months are compared by their number of rows and an order-free fingerprint,
+    so only those that differ are written, and the files of all others stay.
+    """
+    month = table.parts.key
+    stored, full = digest_by(table.read(), month, "month"), digest_by(built, month, "full_month")
+    pairs = stored.withColumnsRenamed({"row_count": "rows_before", "digest": "stored_digest"}).join(
+        full, F.col("month").eqNullSafe(F.col("full_month")), "full_outer")
+    differ = written_once(pairs.where(~F.col("stored_digest").eqNullSafe(F.col("digest"))).select(
+        F.lit(name).alias("table_name"), F.coalesce("month", "full_month").alias("month"),
+        F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("rows_after")), "changed_months")
+    months = [r["month"] for r in differ.select("month").collect()]
+    if months:
+        wanted = month.isin([literal(m) for m in months if m is not None])
+        table.replace_parts(built.where(F.coalesce(wanted, F.lit(None in months))), months)
+    return differ
+
+
 def repair_months(wh: Warehouse, raw: RawTables) -> DataFrame:
     """Replace the months of both facts that differ from a full build, and list them.
 
-    Months are compared by their number of rows and an order-free fingerprint,
-    so only those that differ are read in full, and only their files are
-    replaced.  Repairing again finds nothing.
+    Repairing again finds nothing.
     """
     found = []
     for model, built in (("fct_rides", marts.fct_rides(staging.stg_rides(raw.rides))),
                          ("fct_payments", marts.fct_payments(staging.stg_payments(raw.payments, raw.rides)))):
-        table = wh.table(model)
-        month = table.parts.key
-        stored, full = digest_by(table.read(), month, "month"), digest_by(built, month, "full_month")
-        pairs = stored.withColumnsRenamed({"row_count": "rows_before", "digest": "stored_digest"}).join(
-            full, F.col("month").eqNullSafe(F.col("full_month")), "full_outer")
-        differ = written_once(pairs.where(~F.col("stored_digest").eqNullSafe(F.col("digest"))).select(
-            F.lit(model).alias("table_name"), F.coalesce("month", "full_month").alias("month"),
-            F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
-            F.coalesce("row_count", F.lit(0)).cast("long").alias("rows_after")), "repaired_months")
-        months = [r["month"] for r in differ.select("month").collect()]
-        if months:
-            wanted = month.isin([literal(m) for m in months if m is not None])
-            table.replace_parts(built.where(F.coalesce(wanted, F.lit(None in months))), months)
-        found.append(differ)
+        found.append(replace_changed_months(wh.table(model), built, model))
     return found[0].union(found[1])
 
 

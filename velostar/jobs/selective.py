@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.jobs.environments import ALL_MODELS, run_times, seen_at
+from velostar.jobs.environments import ALL_MODELS, replace_changed_months, run_times, seen_at
 from velostar.jobs.history import build_member_history
 from velostar.jobs.refresh import (
     GOLD_MODELS,
@@ -63,7 +63,11 @@ def _build(model: str, raw: RawTables, wh: Warehouse) -> None:
         rows = build_member_history(wh.spark, raw).read()
     else:
         rows = silver_plan(raw, model, wh) if model in SILVER_MODELS else gold_plan(model, wh)
-    wh.table(model).replace(rows)
+    table = wh.table(model)
+    if table.parts and table.exists() and not rows.isEmpty():
+        replace_changed_months(table, rows, model)
+    else:
+        table.replace(rows)
 
 
 def selective_update(raw: RawTables, wh: Warehouse) -> dict[str, tuple[bool, int]]:
