@@ -22,10 +22,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from velostar.sources.tables import written_once
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -141,6 +142,10 @@ def _orphan_counts(table: str, counted: DataFrame, checks: list[Check], tables:
     return _report(table, RELATIONSHIPS, known.groupBy("column_name").agg(orphans.alias("failures")))
 
 
+def _value_hash(table: str) -> Column:
+    return F.xxhash64(F.lit(table), "column_name", "value").alias("_hash")
+
+
 FAILING_COLUMNS = ["table_name", "column_name", "check_name", "severity", "row_key", "value", "failing_rows"]
 
 
@@ -149,8 +154,18 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
 
     Not-null and accepted-values checks of a table share one scan, its unique
     checks another; relationships are anti-joins, as in :func:`run_checks`.
+    Values that may occur more than once are found by their hashes first, so
+    that only their rows are shuffled whole.
     """
     parts: list[DataFrame] = []
+    hashes = None
+    for table in dict.fromkeys(c.table for c in checks if c.kind == UNIQUE):
+        columns = dict.fromkeys(c.column for c in checks if c.table == table and c.kind == UNIQUE)
+        found_here = _pairs(tables[table], {c: f"CAST({_q(c)} AS STRING)" for c in columns}).select(_value_hash(table))
+        hashes = found_here if hashes is None else hashes.union(found_here)
+    if hashes is not None:
+        hashes = written_once(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"),
+                              "repeated_values")
     for table in dict.fromkeys(c.table for c in checks):
         df, here = tables[table], [c for c in checks if c.table == table]
         row_key = f"CAST({_q(df.columns[0])} AS STRING)"
@@ -160,9 +175,11 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
                     f"'check_name', {_lit(chk.kind)}, 'severity', {_lit(chk.severity)}, "
                     f"'row_key', {row_key}, 'value', CAST({_q(chk.column)} AS STRING)) END")
 
-        def counted(structs: list[str], rows: DataFrame = df) -> DataFrame:
-            return (rows.selectExpr(f"inline(array_compact(array({', '.join(structs)})))")
-                    .groupBy("column_name", "check_name", "severity", "row_key", "value")
+        def listed(structs: list[str], rows: DataFrame = df) -> DataFrame:
+            return rows.selectExpr(f"inline(array_compact(array({', '.join(structs)})))")
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return (rows.groupBy("column_name", "check_name", "severity", "row_key", "value")
                     .agg(F.count(F.lit(1)).alias("failing_rows"))
                     .select(F.lit(table).alias("table_name"), *FAILING_COLUMNS[1:]))
 
@@ -170,10 +187,11 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
         alone += [found(c, f"CAST({_q(c.column)} AS STRING) NOT IN ({', '.join(map(_lit, c.values))})")
                   for c in here if c.kind == ACCEPTED_VALUES]
         if alone:
-            parts.append(counted(alone))
+            parts.append(counted(listed(alone)))
         keys = [found(c, f"{_q(c.column)} IS NOT NULL") for c in here if c.kind == UNIQUE]
         if keys:
-            rows = counted(keys)
+            rows = counted(listed(keys).withColumn("_key", _value_hash(table)).join(
+                hashes, F.col("_key") == F.col("_hash"), "left_semi"))
             repeated = (rows.groupBy("column_name", "value").agg(F.sum("failing_rows").alias("n"))
                         .where("n > 1").drop("n"))
             parts.append(rows.join(repeated, ["column_name", "value"]).select(*FAILING_COLUMNS))
@@ -181,7 +199,7 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
             if chk.kind == RELATIONSHIPS:
                 parents = tables[chk.parent].select(F.col(chk.parent_column).alias("_parent")).distinct()
                 orphans = df.join(parents, F.col(chk.column) == F.col("_parent"), "left_anti")
-                parts.append(counted([found(chk, f"{_q(chk.column)} IS NOT NULL")], orphans))
+                parts.append(counted(listed([found(chk, f"{_q(chk.column)} IS NOT NULL")], orphans)))
     out = parts[0]
     for part in parts[1:]:
         out = out.union(part)
