@@ -125,3 +125,18 @@ def test_clustering_separates_distant_station_groups(spark):
     got = {r.station_id: r.cluster for r in learning.station_clusters(rides, stations, k=2).collect()}
     assert len({got[i] for i in range(10)}) == 1 and len({got[i] for i in range(10, 20)}) == 1
     assert got[0] != got[10]
+
+
+def test_station_clusters_read_the_rides_once_for_each_side(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    schema = "start_station_id long, end_station_id long, start_hour long"
+    rides = spark.createDataFrame([(i % 8, i % 7, i % 24) for i in range(60)], schema).mapInPandas(counted, schema)
+    stations = spark.createDataFrame([(i, float(i), float(-i)) for i in range(8)], "station_id long, latitude double, longitude double")
+    assert learning.station_clusters(rides, stations, k=2).count() == 8
+    assert read.value == 120

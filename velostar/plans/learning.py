@@ -297,7 +297,8 @@ def station_profiles(rides: DataFrame, dim_station: DataFrame) -> DataFrame:
 
 
 def station_clusters(rides: DataFrame, dim_station: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
-    prof = station_profiles(rides, dim_station)
+    # Scaling, clustering and the result each read the profiles, one row per station.
+    prof = written_once(station_profiles(rides, dim_station), "station_profiles")
     cols = ["latitude", "longitude", "dep_00", "dep_06", "dep_12", "dep_18", "arrival_share", "activity"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
