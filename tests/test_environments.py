@@ -10,7 +10,7 @@ import pytest
 from tests.builders import payment, raw_frame, ride, ts, write_raw
 from velostar.jobs import environments, erasure, history, selective
 from velostar.jobs.refresh import Warehouse, refresh
-from velostar.operators.compare import rows_only_in_one
+from velostar.operators.compare import rows_only_in_one, same_rows
 from velostar.plans import staging
 from velostar.sources.raw import RawTables
 from velostar.sources.tables import CommittedTable, month_of
@@ -172,3 +172,29 @@ def test_a_refresh_rebuilds_only_what_changed_inputs_reach(spark, late_rides, sc
     assert {m for m, (rebuilt, _) in done.items() if rebuilt} == {"stg_zones", "stg_stations", "dim_station"}
     fresh = refresh(spark, two, scratch, "FRESH")
     assert all(r.only_in_left == r.only_in_right == 0 for r in environments.compare(wh, fresh).collect())
+
+
+def test_a_refresh_keeps_the_files_of_months_that_did_not_change(spark, scratch):
+    rides = [ride(i, f"2024-0{m}-05 10:00:00", f"2024-0{m}-06 00:00:00") for i, m in (("a", 1), ("b", 2))]
+    raw, wh = RawTables(spark, write_raw(spark, f"{scratch}/raw", {
+        "rides": rides, "users": [user("u1", EXPORTS[0])], "memberships": [membership("u1", EXPORTS[0])]})), Warehouse(spark, scratch)
+    selective.selective_update(raw, wh)
+    fact = wh.table("fct_rides")
+    before = set(fact.data_folders())
+    more = raw.replaced(rides=raw_frame(spark, "rides", [*rides, ride("c", "2024-02-06 10:00:00", "2024-02-07 00:00:00")]))
+    assert selective.selective_update(more, wh)["fct_rides"] == (True, 3)
+    assert {f.rsplit("=", 1)[1] for f in before & set(fact.data_folders())} == {"2024-01-01"}
+
+
+def test_tables_with_the_same_rows(spark):
+    def rows(*values):
+        return spark.createDataFrame([(v, None) for v in values], "x int, y string")
+
+    assert same_rows(rows(1, 2, 2), rows(2, 1, 2)) and same_rows(rows(), rows())
+    assert not same_rows(rows(1, 2, 2), rows(1, 1, 2)) and not same_rows(rows(1), rows())
+
+
+def test_parts_are_written_by_the_tasks_that_hold_their_rows(spark, scratch):
+    table = CommittedTable(spark, f"{scratch}/dealt", month_of("day"))
+    table.replace(spark.range(0, 90, 1, 3).selectExpr("DATE'2024-01-02' AS day", "id"))
+    assert len(files(table.path)) == 3 and table.read().count() == 90
