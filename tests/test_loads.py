@@ -189,3 +189,10 @@ def test_stored_mark_is_applied_before_any_shuffle(spark, raw_dir):
         plan = increment._jdf.queryExecution().executedPlan().toString()
         scans = [line for line in plan.splitlines() if "FileScan" in line and cursor in line]
         assert scans and all(" > 2022-06-01" in s for s in scans)
+
+
+def test_rides_that_no_new_payment_names_drop_out_before_the_join(spark):
+    rides = spark.range(20_000).selectExpr("concat('R', id) AS ride_key", "id AS price")
+    asked = spark.range(0, 20_000, 100).selectExpr("concat('R', id) AS ride_id")
+    kept = {r["price"] for r in plans.maybe_asked(rides, "ride_key", asked.union(asked), "ride_id").collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 250

@@ -89,9 +89,10 @@ def repair_months(wh: Warehouse, raw: RawTables) -> DataFrame:
 
     Repairing again finds nothing.
     """
+    # Payments take a join of both raw tables: it is made once, to compare the months and to replace some.
+    payments = written_once(marts.fct_payments(staging.stg_payments(raw.payments, raw.rides)), "all_payments")
     found = []
-    for model, built in (("fct_rides", marts.fct_rides(staging.stg_rides(raw.rides))),
-                         ("fct_payments", marts.fct_payments(staging.stg_payments(raw.payments, raw.rides)))):
+    for model, built in (("fct_rides", marts.fct_rides(staging.stg_rides(raw.rides))), ("fct_payments", payments)):
         found.append(replace_changed_months(wh.table(model), built, model))
     return found[0].union(found[1])
 
