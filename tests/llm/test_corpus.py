@@ -257,6 +257,19 @@ def test_mixing_weights_learn_from_every_text(spark, monkeypatch):
     assert taken == [sum(n * size for n, size in zip(times, mixing.Codes.of([*times, 1]).length))]
 
 
+def test_mixing_works_out_equal_contexts_once(monkeypatch):
+    draw, codes, bits = np.random.default_rng(5), mixing.Codes.of([5, 1, 9, 3, 3]), 8
+    mixer = mixing.Mixer(draw.normal(size=(3, 256)).astype(np.float32), draw.integers(0, 8, (3, 256)).astype(np.uint8),
+                         draw.normal(size=(64, 3)).astype(np.float32), draw.normal(size=37).astype(np.float32))
+    symbol = draw.integers(0, 5, 3000)
+    which, node, turn = codes.decisions(symbol)
+    each = np.bincount(which, mixer.log_chance(mixing.slots(symbol, which, node, bits), turn)) / np.log(10)
+    asked, log_chance = [], mixing.Mixer.log_chance
+    monkeypatch.setattr(mixing.Mixer, "log_chance", lambda self, at, turn: asked.append(len(turn)) or log_chance(self, at, turn))
+    assert (mixing._coded(mixing._triples(symbol, 4), codes, mixer, 4, bits) == each).all()
+    assert sum(asked) <= (5**3 + 2) * codes.length.max() < len(turn)
+
+
 def test_chances_of_all_next_tokens_sum_to_one():
     draw = np.random.default_rng(5)
     codes, bits = mixing.Codes.of([5, 1, 9, 3, 3]), 8
